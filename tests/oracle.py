@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -37,6 +38,10 @@ def _norm(v):
         return _norm(v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
@@ -68,7 +73,6 @@ def compare(spark_df, root: str, sql: str, key=None, tol: float = 1e-6) -> list[
         problems.append(f"row count {len(got)} != {len(want)}")
     cols = list(got.columns)
     if key:
-        g = {tuple(_norm(x) for x in r): r for r in rows_of(got, cols) for r in [r]}
         gi = {tuple(r[cols.index(k)] for k in key): r for r in rows_of(got, cols)}
         wi = {tuple(r[cols.index(k)] for k in key): r for r in rows_of(want, cols)}
         for k in list(wi)[:]:
@@ -81,7 +85,6 @@ def compare(spark_df, root: str, sql: str, key=None, tol: float = 1e-6) -> list[
         extra = [k for k in gi if k not in wi]
         if extra:
             problems.append(f"{len(extra)} extra keys, e.g. {extra[:3]}")
-        del g
     else:
         for a, b in zip(rows_of(got, cols), rows_of(want, cols)):
             if not close(a, b, tol):
