@@ -224,3 +224,91 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     loaded = DelayModel.load(spark, path)
     test = t.table.where(F.col("split") == "test")
     return loaded.score(test).select("unit_id", "ts", "prediction", "lower", "upper")
+
+
+# requests ----------------------------------------------------------------------------------
+
+def score_requests(model: DelayModel, requests: DataFrame) -> DataFrame:
+    """Validate requests, align them to the model's features (absent or NULL as 0.0) and score
+    the valid ones: prediction, repaired interval, width and risk tier."""
+    from quaycast.functions.tiers import risk_level
+    from quaycast.operators.requests import valid_requests
+    scored = model.score(valid_requests(requests))
+    width = F.col("upper") - F.col("lower")
+    return scored.select("request_id", "prediction", "lower", "upper", width.alias("width"),
+                         risk_level(width).alias("risk_level"))
+
+
+def score_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score requests with the saved bundle (loaded from storage) and write the rejects."""
+    from quaycast.operators.requests import validate_requests
+    t = trained(spark, root)
+    model = DelayModel.load(spark, t.model_path)
+    requests = read_table(spark, root, "decision_requests")
+    rejects = validate_requests(requests).where(~F.col("valid")).select("request_id", "reasons")
+    rejects.write.mode("overwrite").parquet(work_path(spark, "score_requests", root) + "/rejects")
+    return score_requests(model, requests)
+
+
+def stream_score_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    from quaycast.streaming.score import score_stream
+    t = trained(spark, root)
+    base = work_path(spark, "stream_score_requests", root)
+    return score_stream(spark, t.model_path, root, f"{base}/scores", f"{base}/rejects",
+                        f"{base}/checkpoint", glob="decision_requests.parquet")
+
+
+def recommend_horizon_job(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-hour plan per valid request from model forecasts of its horizon states, at zero cost
+    within the rule in force."""
+    from quaycast.operators import allocate as alloc
+    from quaycast.operators.requests import STATE_FIELDS, valid_requests
+    from quaycast.operators.rules import rule_in_force
+    from quaycast.plans.decision_jobs import horizon_states
+    model = trained(spark, root).model
+    valid = valid_requests(read_table(spark, root, "decision_requests"))
+    clean = clean_readings(read_table(spark, root, "readings"))
+    states = horizon_states(valid, clean, STATE_FIELDS)
+    scored = model.score(states).groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.struct("step", "prediction"))).alias("_s"))
+    bounded = rule_in_force(valid, read_table(spark, root, "units"), read_table(spark, root, "allocation_rules"))
+    plans = bounded.join(scored, "request_id").withColumn(
+        "_zero", F.array_repeat(F.lit(0.0), F.col("horizon_hours")))
+    plan = alloc.plan_horizon("_zero", "min_allocation", "max_allocation", "a0", "switching_penalty")
+    return plans.select(
+        "request_id", "horizon_hours", F.col("_s.prediction").alias("expected_delays"),
+        plan["allocations"].alias("allocations"),
+        F.element_at(plan["allocations"], 1).alias("recommended_first_allocation"),
+        F.lit("optimal").alias("optimization_status"))
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, cutoffs: int = 3, horizon_days: int = 7,
+                          params: BoostParams | None = None) -> DataFrame:
+    """Retrain the mean model at ``cutoffs`` weekly cut-off dates before the end of the data and
+    evaluate each on the following week. Rows before a cut-off are split chronologically into
+    train and validation (85/15) for round selection. One row per cut-off.
+
+    Each cut-off retrains from scratch, so the default retraining is lighter than the main
+    model's (30 rounds, patience 10, no quantile models); pass ``params`` to change it."""
+    params = params or BoostParams(levels=(), rounds=30, patience=10)
+    table = trained(spark, root).table
+    span = table.agg(F.max("ts").alias("end")).first()["end"]
+    rows = []
+    import datetime as _dt
+    last = _dt.datetime(span.year, span.month, span.day)
+    for i in range(cutoffs, 0, -1):
+        cut = last - _dt.timedelta(days=horizon_days * i)
+        end = cut + _dt.timedelta(days=horizon_days)
+        past = temporal_split(table.where(F.col("ts") < F.lit(cut)).drop("split", "row_index"),
+                              train=0.85, validation=0.15, test=0.0)
+        model = DelayModel(feature_columns(table), params).fit(past)
+        week = table.where((F.col("ts") >= F.lit(cut)) & (F.col("ts") < F.lit(end)))
+        m = regression_metrics(model.score(week), [], "delay_minutes", "prediction", "lower", "upper",
+                               with_interval=False).first()
+        rows.append((cut, end, int(m["n"]), m["mae"], m["rmse"], m["mape"], model.mean.best_round))
+    return spark.createDataFrame(rows, "cutoff timestamp_ntz, evaluated_until timestamp_ntz, n bigint, "
+                                       "mae double, rmse double, mape double, best_round int")
+
+
+def walk_forward_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    return walk_forward_backtest(spark, root)

@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v + 0.0, 6)
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -50,10 +50,11 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     for rec in pdf[list(columns)].itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist")
                                          and pd.isna(v)) else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x))
+                                           for x in r))
 
 
-def close(a, b, tol=1e-6) -> bool:
+def close(a, b, tol=1e-7) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
@@ -61,7 +62,7 @@ def close(a, b, tol=1e-6) -> bool:
     return a == b
 
 
-def compare(spark_df, root: str, sql: str, key=None, tol: float = 1e-6) -> list[str]:
+def compare(spark_df, root: str, sql: str, key=None, tol: float = 1e-7) -> list[str]:
     """List of differences between the Spark result and the reference SQL (empty when equal)."""
     got = spark_df.toPandas()
     want = duck(root, sql)
