@@ -98,9 +98,10 @@ def fit_mean(train: DataFrame, validation: DataFrame, features, params: BoostPar
 
     MLlib's tree sequence for a seed does not depend on ``maxIter`` (a shorter fit is a prefix of
     a longer one), so rounds are fitted in growing chunks and fitting stops as soon as the
-    patience rule has fired, instead of always fitting every round.
+    patience rule has fired, instead of always fitting every round. The first chunk holds twice
+    the patience, so a best round within the first ``patience`` rounds needs a single fit.
     """
-    n = min(params.rounds, params.patience + 14)
+    n = min(params.rounds, 2 * params.patience)
     has_val = bool(validation.take(1))
     while True:
         gbt = GBTRegressor(featuresCol="_features", labelCol="_y", maxIter=n,

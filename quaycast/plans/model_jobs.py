@@ -61,14 +61,32 @@ def code_signature(params: BoostParams) -> str:
     return h.hexdigest()[:12]
 
 
+#: Columns of the written predictions table, the input of every evaluation and report.
+PREDICTION_COLUMNS = ["unit_id", "terminal_id", "ts", "split", "delay_minutes", "prediction", "lower",
+                      "upper"]
+
+
 class Trained:
     """A trained bundle with its feature table and storage locations."""
 
     def __init__(self, model: DelayModel, table: DataFrame, model_path: str, table_path: str):
         self.model, self.table, self.model_path, self.table_path = model, table, model_path, table_path
+        self.predictions_path = f"{model_path.rsplit('/', 1)[0]}/predictions"
+        self._scored: DataFrame | None = None
 
     def scored(self) -> DataFrame:
-        return self.model.score(self.table)
+        """Predictions of every kept reading, scored once and written beside the model.
+
+        Evaluations and reports read the written table, so the trees are walked once per training
+        run and a lost executor recomputes from the table, not from the readings."""
+        if self._scored is None:
+            spark = self.table.sparkSession
+            try:
+                self._scored = spark.read.parquet(self.predictions_path)
+            except Exception:
+                write_table(self.model.score(self.table).select(*PREDICTION_COLUMNS), self.predictions_path)
+                self._scored = spark.read.parquet(self.predictions_path)
+        return self._scored
 
 
 def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -> Trained:

@@ -52,7 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+#: Session setting naming a run; when set, work tables of that run stay apart from every other run.
+RUN_SETTING = "spark.quaycast.run"
+
+
 def work_path(spark: SparkSession, job: str, source: str) -> str:
-    """Stable output location of ``job`` run over ``source``: re-runs land in the same place."""
+    """Stable output location of ``job`` run over ``source``: re-runs land in the same place, so
+    a trained model or feature table is reused. Setting ``spark.quaycast.run`` gives a run its own
+    sub-folder of the shared folder, so it neither reuses nor replaces other runs' tables."""
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/quaycast/{job}/{digest}"
+    run = spark.conf.get(RUN_SETTING, "") or ""
+    base = f"{shared_dir(spark)}/quaycast" + (f"/runs/{run}" if run else "")
+    return f"{base}/{job}/{digest}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 
@@ -18,6 +19,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(master="local[4]", shuffle_partitions=8,
                             checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    # Work tables of this test run stay apart from any earlier run, so models are trained afresh.
+    session.conf.set("spark.quaycast.run", f"test-{uuid.uuid4().hex[:12]}")
     yield session
     session.stop()
 
