@@ -3,10 +3,12 @@
 * Mean model: MLlib ``GBTRegressor`` with squared loss; the number of rounds is chosen on the
   validation split (best RMSE, patience 50) from ``evaluateEachIteration`` and predictions use the
   first ``best_round`` trees.
-* Quantile models (pinball loss, one per level): gradient boosting with leaf renewal. Round ``k``
-  reuses the partition of the mean model's ``k``-th tree and sets each leaf to the level's
-  quantile of the current residuals of the training rows in it, which is the pinball-optimal
-  leaf value; the update is shrunk by the learning rate. All levels are refitted in one grouped
+* Quantile models (pinball loss, one per level): gradient boosting with leaf renewal, started
+  from the mean model's prediction plus the level's quantile of the training residuals, so each
+  quantile follows the level the mean model tracks. Round ``k`` reuses the partition of the mean
+  model's ``k``-th tree and sets each leaf to the level's quantile of the current residuals of the
+  training rows in it, which is the pinball-optimal leaf value; the update is shrunk by the
+  learning rate. All levels are refitted in one grouped
   aggregation per round, the validation pinball loss comes from the same pass, and each level
   stops after 50 rounds without improvement. Lineage is cut with reliable checkpoints.
 
@@ -127,25 +129,36 @@ class QuantileModel:
     values: list          # per round: shrunk leaf values in leaf order
     n_rounds: int
     val_loss: list = field(default_factory=list)
+    on_mean: bool = False  # the model adds to the mean model's prediction
 
-    def score(self, leaves: Column) -> Column:
-        return leaf_sum(leaves, self.values[: self.n_rounds], self.base)
+    def score(self, leaves: Column, mean: Column | None = None) -> Column:
+        out = leaf_sum(leaves, self.values[: self.n_rounds], self.base)
+        if self.on_mean:
+            if mean is None:
+                raise ValueError("this quantile model needs the mean model's prediction")
+            out = mean + out
+        return out
 
 
 def _pinball(q: float, e: Column) -> Column:
     return F.greatest(F.lit(q) * e, F.lit(q - 1.0) * e)
 
 
-def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams) -> dict:
+def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams,
+                  start: Column | None = None) -> dict:
     """Fit one pinball-loss model per level on the ``train`` rows of ``rows`` (with ``_leaves``,
-    ``_y`` and ``split``), stopping each on the ``validation`` rows."""
+    ``_y`` and ``split``), stopping each on the ``validation`` rows. With ``start`` (the mean
+    model's prediction) each model boosts the residuals ``_y - start``; otherwise ``_y`` itself."""
     levels = list(params.levels)
+    origin = start if start is not None else F.lit(0.0)
+    rows = rows.withColumn("_start", origin)
     train = rows.where(F.col("split") == "train")
-    bases = train.agg(*[F.percentile_approx("_y", q, params.sketch_accuracy).alias(f"b{i}")
-                        for i, q in enumerate(levels)]).first()
+    bases = train.agg(*[F.percentile_approx(F.col("_y") - F.col("_start"), q, params.sketch_accuracy)
+                        .alias(f"b{i}") for i, q in enumerate(levels)]).first()
     base = [float(bases[f"b{i}"]) for i in range(len(levels))]
     work = rows.where(F.col("split").isin("train", "validation")).select(
-        "_leaves", "_y", "split", *[F.lit(b).alias(f"_f{i}") for i, b in enumerate(base)]).checkpoint()
+        "_leaves", "_y", "split", *[(F.col("_start") + F.lit(b)).alias(f"_f{i}")
+                                    for i, b in enumerate(base)]).checkpoint()
     values = [[] for _ in levels]
     curves = [[] for _ in levels]
     active = [True] * len(levels)
@@ -187,5 +200,6 @@ def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams)
         work = work.withColumns(updates)
         if (k + 1) % params.checkpoint_every == 0:
             work = work.checkpoint()
-    return {q: QuantileModel(q, base[i], values[i][: best[i][1]], best[i][1], curves[i])
+    return {q: QuantileModel(q, base[i], values[i][: best[i][1]], best[i][1], curves[i],
+                             on_mean=start is not None)
             for i, q in enumerate(levels)}

@@ -63,7 +63,8 @@ class DelayModel:
             F.stddev_pop("r").alias("sd"), F.count("*").alias("n")).first()
         self.residual_std, self.n_train = float(resid["sd"] or 0.0), int(resid["n"])
         if self.params.levels:
-            self.quantiles = fit_quantiles(leaves, self.mean.trees, self.params)
+            self.quantiles = fit_quantiles(leaves, self.mean.trees, self.params,
+                                           start=self.mean.score(F.col("_leaves")))
         return self
 
     # scoring -------------------------------------------------------------------------------
@@ -72,9 +73,9 @@ class DelayModel:
         then ``lower = max(0, lower)`` and ``upper = max(lower, upper)``."""
         sd = F.lit(float(self.residual_std or 0.0) * Z_80)
         if 0.1 in self.quantiles and 0.9 in self.quantiles:
-            lo, hi = self.quantiles[0.1].score(leaves), self.quantiles[0.9].score(leaves)
+            lo, hi = self.quantiles[0.1].score(leaves, prediction), self.quantiles[0.9].score(leaves, prediction)
         elif 0.5 in self.quantiles:
-            mid = self.quantiles[0.5].score(leaves)
+            mid = self.quantiles[0.5].score(leaves, prediction)
             lo, hi = mid - sd, mid + sd
         else:
             lo, hi = prediction - sd, prediction + sd
@@ -93,7 +94,8 @@ class DelayModel:
     def score_quantiles(self, df: DataFrame) -> DataFrame:
         self._require()
         out = self.mean.with_leaves(df, self.features)
-        return out.withColumns({f"q{round(q * 100):02d}": m.score(F.col("_leaves"))
+        mean = self.mean.score(F.col("_leaves"))
+        return out.withColumns({f"q{round(q * 100):02d}": m.score(F.col("_leaves"), mean)
                                 for q, m in self.quantiles.items()}).drop("_leaves")
 
     # persistence ---------------------------------------------------------------------------
@@ -103,7 +105,7 @@ class DelayModel:
             "best_round": self.mean.best_round, "rounds_trained": self.mean.rounds_trained,
             "val_rmse": self.mean.val_rmse, "residual_std": self.residual_std, "n_train": self.n_train,
             "quantiles": [{"level": q.level, "base": q.base, "values": q.values, "n_rounds": q.n_rounds,
-                           "val_loss": q.val_loss} for q in self.quantiles.values()],
+                           "val_loss": q.val_loss, "on_mean": q.on_mean} for q in self.quantiles.values()],
         }
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -124,7 +126,8 @@ class DelayModel:
                            meta["rounds_trained"], meta["val_rmse"])
         m.residual_std, m.n_train = meta["residual_std"], meta["n_train"]
         m.quantiles = {q["level"]: QuantileModel(q["level"], q["base"], q["values"], q["n_rounds"],
-                                                 q["val_loss"]) for q in meta["quantiles"]}
+                                                 q["val_loss"], q.get("on_mean", False))
+                       for q in meta["quantiles"]}
         return m
 
 

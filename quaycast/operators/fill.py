@@ -19,11 +19,14 @@ def _carry(keys, ts, ascending: bool):
 def fill_forward(df: DataFrame, columns, keys=("unit_id",), ts: str = "ts") -> DataFrame:
     """Last earlier non-null value; the leading gap takes the first later value.
 
-    Both directions are running ``last(ignorenulls)`` frames ending at the current row, so the
-    cost stays linear in the series length (no frame to unbounded following).
+    The carry is a running ``last(ignorenulls)`` frame; the leading gap can only take the series'
+    first non-null value, a whole-series frame evaluated once per series. Both use the same
+    ascending order, so the series is sorted once and the cost stays linear in its length.
     """
-    fwd, bwd = _carry(keys, ts, True), _carry(keys, ts, False)
-    return df.withColumns({c: F.coalesce(F.last(c, True).over(fwd), F.last(c, True).over(bwd))
+    fwd = _carry(keys, ts, True)
+    whole = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding,
+                                                              Window.unboundedFollowing)
+    return df.withColumns({c: F.coalesce(F.last(c, True).over(fwd), F.first(c, True).over(whole))
                            for c in columns})
 
 
