@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quaycast.models.boosting import (BoostParams, MeanModel, QuantileModel, feature_vector, fit_mean,
                                       fit_quantiles)
 from quaycast.models.trees import parse_trees
+from quaycast.session import claim, owns, save_mode
 
 Z_80 = 1.96
 
@@ -109,11 +110,16 @@ class DelayModel:
         }
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the bundle under ``path`` (replacing an earlier one); an unfitted bundle fails."""
+        """Write the bundle under ``path``; an unfitted bundle fails. A bundle this process saved
+        there before is replaced; any other existing folder is left alone and the save fails."""
         self._require()
-        self.mean.gbt.write().overwrite().save(f"{path}/mean_model")
+        writer = self.mean.gbt.write()
+        if owns(path):
+            writer = writer.overwrite()
+        writer.save(f"{path}/mean_model")
         meta = json.dumps(self.metadata())
-        spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").parquet(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").write.mode(save_mode(path)).parquet(f"{path}/meta")
+        claim(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaycast.sources.files import write_table
+
 KEY = ["unit_id", "ts"]
 KEPT = ["reading_id", "workload", "delay_minutes", "ingested_at"]
 
@@ -22,12 +24,19 @@ def _fold(df: DataFrame, ids: str) -> DataFrame:
         "seen_ids"))
 
 
-def merge_batch(batch: DataFrame, table_path: str, batch_name: str) -> None:
-    """Merge one batch of readings into the table at ``table_path`` (idempotent per name)."""
+def merge_batch(batch: DataFrame, table_path: str, batch_name: str, replay: bool = False) -> None:
+    """Merge one batch of readings into the table at ``table_path`` (idempotent per name).
+
+    ``replay`` is for streaming sinks: a micro-batch replayed after a restart rewrites the folder
+    of the same batch of the same query. Otherwise an existing batch folder that this process did
+    not write makes the merge fail instead of replacing it."""
     staged = batch.select(*KEY, *KEPT, F.array("reading_id").alias("_ids"))
-    folded = _fold(staged, "_ids")
-    (folded.select(*KEY, "_w.*", "seen_ids").write.mode("overwrite")
-     .parquet(f"{table_path}/merged/batch={batch_name}"))
+    folded = _fold(staged, "_ids").select(*KEY, "_w.*", "seen_ids")
+    path = f"{table_path}/merged/batch={batch_name}"
+    if replay:
+        folded.write.mode("overwrite").parquet(path)
+    else:
+        write_table(folded, path)
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
@@ -41,5 +50,5 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
 def compact(spark: SparkSession, table_path: str, name: str = "compacted") -> None:
     """Fold every merged batch into a single batch named ``name`` in a new table folder."""
     merged = spark.read.parquet(f"{table_path}/merged").drop("batch")
-    _fold(merged, "seen_ids").select(*KEY, "_w.*", "seen_ids").write.mode("overwrite").parquet(
-        f"{table_path}-{name}/merged/batch={name}")
+    write_table(_fold(merged, "seen_ids").select(*KEY, "_w.*", "seen_ids"),
+                f"{table_path}-{name}/merged/batch={name}")

@@ -27,7 +27,7 @@ from quaycast.operators.fill import fill_forward
 from quaycast.operators.metrics import regression_metrics
 from quaycast.operators.series import temporal_split
 from quaycast.reports import evaluation as ev, interpret as ip
-from quaycast.session import work_path
+from quaycast.session import claim, named_run, run_name, save_mode, shared_dir, source_digest, work_path
 from quaycast.sources.files import write_table
 from quaycast.sources.tables import MEASURES, read_table
 
@@ -69,43 +69,60 @@ PREDICTION_COLUMNS = ["unit_id", "terminal_id", "ts", "split", "delay_minutes",
 class Trained:
     """A trained bundle with its feature table and storage locations."""
 
-    def __init__(self, model: DelayModel, table: DataFrame, model_path: str, table_path: str):
+    def __init__(self, model: DelayModel, table: DataFrame, model_path: str, table_path: str,
+                 predictions_path: str):
         self.model, self.table, self.model_path, self.table_path = model, table, model_path, table_path
-        self.predictions_path = f"{model_path.rsplit('/', 1)[0]}/predictions"
+        self.predictions_path = predictions_path
         self._scored: DataFrame | None = None
 
     def scored(self) -> DataFrame:
-        """Predictions of every kept reading, scored once and written beside the model.
+        """Predictions of every kept reading, scored once per run into a table of this run.
 
-        Evaluations and reports read the written table, so the trees are walked once per training
-        run and a lost executor recomputes from the table, not from the readings."""
+        Evaluations and reports read the written table, so the trees are walked once per run and
+        a lost executor recomputes from the table, not from the readings."""
         if self._scored is None:
             spark = self.table.sparkSession
-            try:
-                self._scored = spark.read.parquet(self.predictions_path)
-            except Exception:
-                write_table(self.model.score(self.table).select(*PREDICTION_COLUMNS), self.predictions_path)
-                self._scored = spark.read.parquet(self.predictions_path)
+            write_table(self.model.score(self.table).select(*PREDICTION_COLUMNS), self.predictions_path)
+            self._scored = spark.read.parquet(self.predictions_path)
         return self._scored
 
 
+def _train_into(spark: SparkSession, root: str, params: BoostParams, base: str):
+    model_path, table_path = f"{base}/model", f"{base}/features"
+    table = build_feature_table(spark, root, table_path)
+    model = DelayModel(feature_columns(table), params).fit(table)
+    model.save(spark, model_path)
+    return model, table, model_path, table_path
+
+
 def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -> Trained:
-    """Train (or reuse) the delay model on the tables under ``root``."""
+    """Train (or reuse) the delay model on the tables under ``root``.
+
+    Without a named run, a bundle and feature table are kept in a write-once folder of the shared
+    folder per code signature and tables, and later runs load them instead of training again;
+    an incomplete folder there is left alone and the run trains into its own folder. A named run
+    (``spark.quaycast.run``) always trains into its own folder."""
     params = params or BoostParams()
     sig = code_signature(params)
-    key = (root, sig)
+    key = (root, sig, run_name(spark))
     if key in _TRAINED:
         return _TRAINED[key]
-    base = work_path(spark, f"delay_model/{sig}", root)
-    model_path, table_path = f"{base}/model", f"{base}/features"
-    try:
-        model = DelayModel.load(spark, model_path)
-        table = spark.read.parquet(table_path)
-    except Exception:
-        table = build_feature_table(spark, root, table_path)
-        model = DelayModel(feature_columns(table), params).fit(table)
-        model.save(spark, model_path)
-    out = Trained(model, table, model_path, table_path)
+    own = work_path(spark, f"delay_model/{sig}", root)
+    built = None
+    if not named_run(spark):
+        shared = f"{shared_dir(spark)}/quaycast/models/{sig}/{source_digest(root)}"
+        try:
+            model = DelayModel.load(spark, f"{shared}/model")
+            table = spark.read.parquet(f"{shared}/features")
+            built = (model, table, f"{shared}/model", f"{shared}/features")
+        except Exception:
+            try:
+                built = _train_into(spark, root, params, shared)
+            except Exception:
+                built = None
+    if built is None:
+        built = _train_into(spark, root, params, own)
+    out = Trained(*built, predictions_path=f"{own}/predictions")
     _TRAINED[key] = out
     return out
 
@@ -116,8 +133,8 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     scored = t.scored()
     imp = importance_table(spark, t.model_path, t.model.features, t.model.mean.best_round)
     base = work_path(spark, "training_job", root)
-    ev.evaluation_report(scored, imp).write.mode("overwrite").json(f"{base}/evaluation_report")
-    ev.interpretation_report(scored, imp).write.mode("overwrite").json(f"{base}/interpretation_report")
+    write_report(ev.evaluation_report(scored, imp), f"{base}/evaluation_report")
+    write_report(ev.interpretation_report(scored, imp), f"{base}/interpretation_report")
     return scored.select("unit_id", "ts", "split", "prediction", "lower", "upper")
 
 
@@ -211,7 +228,9 @@ def combined_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """Write a one-row report as JSON; replaces only a report this process wrote."""
+    report.coalesce(1).write.mode(save_mode(path)).json(path)
+    claim(path)
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -264,7 +283,7 @@ def score_requests_job(spark: SparkSession, root: str) -> DataFrame:
     model = DelayModel.load(spark, t.model_path)
     requests = read_table(spark, root, "decision_requests")
     rejects = validate_requests(requests).where(~F.col("valid")).select("request_id", "reasons")
-    rejects.write.mode("overwrite").parquet(work_path(spark, "score_requests", root) + "/rejects")
+    write_table(rejects, work_path(spark, "score_requests", root) + "/rejects")
     return score_requests(model, requests)
 
 

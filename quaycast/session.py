@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,15 +53,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-#: Session setting naming a run; when set, work tables of that run stay apart from every other run.
+#: Session setting naming a run. Unset, each process is its own run.
 RUN_SETTING = "spark.quaycast.run"
+_PROCESS_RUN = f"p-{uuid.uuid4().hex[:12]}"
+_MADE: set[str] = set()
+
+
+def run_name(spark: SparkSession) -> str:
+    return spark.conf.get(RUN_SETTING, "") or _PROCESS_RUN
+
+
+def named_run(spark: SparkSession) -> bool:
+    """True when the session names its run (then nothing is reused from other runs)."""
+    return bool(spark.conf.get(RUN_SETTING, "") or "")
+
+
+def source_digest(source: str) -> str:
+    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
 
 
 def work_path(spark: SparkSession, job: str, source: str) -> str:
-    """Stable output location of ``job`` run over ``source``: re-runs land in the same place, so
-    a trained model or feature table is reused. Setting ``spark.quaycast.run`` gives a run its own
-    sub-folder of the shared folder, so it neither reuses nor replaces other runs' tables."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    run = spark.conf.get(RUN_SETTING, "") or ""
-    base = f"{shared_dir(spark)}/quaycast" + (f"/runs/{run}" if run else "")
-    return f"{base}/{job}/{digest}"
+    """Output location of ``job`` run over ``source`` in this run's own folder of the shared
+    folder; re-running the job in the same run replaces its own output."""
+    return f"{shared_dir(spark)}/quaycast/runs/{run_name(spark)}/{job}/{source_digest(source)}"
+
+
+def save_mode(path: str) -> str:
+    """``overwrite`` for a folder this process wrote itself, else ``errorifexists``: a write never
+    replaces data that it did not make in this run."""
+    return "overwrite" if path.rstrip("/") in _MADE else "errorifexists"
+
+
+def owns(path: str) -> bool:
+    return path.rstrip("/") in _MADE
+
+
+def claim(path: str) -> None:
+    """Record that this process wrote ``path``."""
+    _MADE.add(path.rstrip("/"))

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quaycast.session import claim, save_mode
+
 #: Timestamp text with microseconds, used both ways for CSV and JSON.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FORMATS = ("parquet", "csv", "json")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
-    """Write ``df`` to ``path``, replacing earlier output there; unknown formats raise."""
+    """Write ``df`` to ``path``; unknown formats raise. A folder this process wrote before is
+    replaced; any other existing folder is left alone and the write fails."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
-    w = df.write.mode("overwrite")
+    w = df.write.mode(save_mode(path))
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "parquet":
@@ -23,6 +26,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=())
         w.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path)
     else:
         w.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
+    claim(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

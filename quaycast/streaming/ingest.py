@@ -18,7 +18,7 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, once: bool
     the table keeps the winner by ``(ingested_at, reading_id)`` whatever the arrival order.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_batch(nan_to_null(batch, MEASURES), table_path, f"{batch_id:012d}")
+        upsert.merge_batch(nan_to_null(batch, MEASURES), table_path, f"{batch_id:012d}", replay=True)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if once:
