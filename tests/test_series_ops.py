@@ -2,6 +2,7 @@
 
 The rows include the awkward cases of a real feed: leading and trailing gaps, a series that is
 all NULL, a one-row series, NaN, exact repeats and a late correction of the same (unit, ts).
+All rows are made up for the tests.
 """
 
 from __future__ import annotations
