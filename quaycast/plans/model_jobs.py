@@ -118,7 +118,9 @@ def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -
         except Exception:
             try:
                 built = _train_into(spark, root, params, shared)
-            except Exception:
+            except Exception as e:
+                if "already exists" not in str(e).lower():
+                    raise
                 built = None
     if built is None:
         built = _train_into(spark, root, params, own)
