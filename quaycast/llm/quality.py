@@ -54,8 +54,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                           "THEN filter(sequence(0, size(_grams) - 1), i -> array_contains(_again, get(_grams, i))) "
                           "ELSE sort_array(flatten(transform(array(sort_array(transform(_grams, (g, i) -> struct(g as h, i as at)))), "
                           "s -> transform(filter(s, (g, i) -> g.h = get(s, i - 1).h or g.h = get(s, i + 1).h), g -> g.at)))) END")},
-        {"n_repeat_words": F.expr("aggregate(_twice, struct(0L as n, -3 as last), "
-                                  "(s, at) -> struct(s.n + least(3, at - s.last) as n, at as last), s -> s.n)")},
+        # The row number, always true here, keeps later filters above the measurements. Pushed below them,
+        # a filter would hold, and compute, every step again for each use of it.
+        {"n_repeat_words": F.when(F.monotonically_increasing_id() >= 0, F.expr(
+            "aggregate(_twice, struct(0L as n, -3 as last), "
+            "(s, at) -> struct(s.n + least(3, at - s.last) as n, at as last), s -> s.n)"))},
     ]
     kept = [c for c in docs.columns if c not in {k for step in steps for k in step}]
     out = docs.select(*kept, *([text] if text not in kept else []))
