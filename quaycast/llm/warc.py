@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from quaycast.llm.tables import new_path, table
 
 CRLF = "\r\n"
-#: What stands between the end of one record and the rest of the next one.
-BOUNDARY = "\r\n\r\nWARC/1.1\r\n"
+#: How each record starts. The line breaks before it are left out: a separator that starts like the text
+#: around it is missed now and then by the line reader.
+BOUNDARY = "WARC/1.1\r\n"
 #: Payloads below this many bytes are always stored in full.
 MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,7 +116,9 @@ def parse_fragments(fragments):
     itself; pieces are put together until a record has the length that it states."""
     boundary, pending = BOUNDARY.encode(), None
     for piece in fragments:
-        pending = piece.removeprefix(b"WARC/1.1\r\n") if pending is None else pending + boundary + piece
+        if pending is None and not piece.strip():
+            continue  # before a file's first record
+        pending = piece if pending is None else pending + boundary + piece
         head, _, block = pending.partition(b"\r\n\r\n")
         length = int(_fields(head).get("Content-Length", 0))
         if len(block) < length:
