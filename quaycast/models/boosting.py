@@ -95,16 +95,19 @@ class MeanModel:
         return leaf_sum(leaves, [leaf_values(t) for t in self.trees[: self.best_round]])
 
 
-def fit_mean(train: DataFrame, validation: DataFrame, features, params: BoostParams) -> MeanModel:
+def fit_mean(train: DataFrame, validation: DataFrame, features, params: BoostParams,
+             least: int = 0) -> MeanModel:
     """Fit the squared-loss model on ``train`` and pick its rounds on ``validation``.
 
     MLlib's tree sequence for a seed does not depend on ``maxIter`` (a shorter fit is a prefix of
     a longer one), so rounds are fitted in growing chunks and fitting stops as soon as the
     patience rule has fired, instead of always fitting every round. The first chunk holds twice
-    the patience, so a best round within the first ``patience`` rounds needs a single fit.
+    the patience, so a best round within the first ``patience`` rounds needs a single fit. Without
+    validation rows all rounds are fitted and kept. At least ``least`` trees are grown, also when
+    the mean model itself needs fewer.
     """
-    n = min(params.rounds, 2 * params.patience)
     has_val = bool(validation.take(1))
+    n = min(params.rounds, max(least, 2 * params.patience)) if has_val else params.rounds
     while True:
         gbt = GBTRegressor(featuresCol="_features", labelCol="_y", maxIter=n,
                            stepSize=params.learning_rate, maxDepth=params.max_depth,
@@ -130,6 +133,7 @@ class QuantileModel:
     n_rounds: int
     val_loss: list = field(default_factory=list)
     on_mean: bool = False  # the model adds to the mean model's prediction
+    stopped: bool = True  # False when the trees ran out before the patience did
 
     def score(self, leaves: Column, mean: Column | None = None) -> Column:
         out = leaf_sum(leaves, self.values[: self.n_rounds], self.base)
@@ -164,6 +168,7 @@ def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams,
     active = [True] * len(levels)
     best = [(math.inf, 0)] * len(levels)
     rounds = min(params.rounds, len(structures))
+    has_val = bool(rows.where(F.col("split") == "validation").take(1))
     for k in range(rounds + 1):
         leaf = F.element_at("_leaves", k + 1) if k < rounds else F.lit(-1)
         group = F.when(F.col("split") == "train", leaf).otherwise(F.lit(-1))
@@ -181,6 +186,8 @@ def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams,
             curves[i].append(loss)      # loss of the model with k rounds
             if loss < best[i][0]:
                 best[i] = (loss, k)
+            elif not has_val:
+                best[i] = (loss, k)
             elif k - best[i][1] >= params.patience:
                 active[i] = False
         if k == rounds or not any(active):
@@ -201,5 +208,5 @@ def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams,
         if (k + 1) % params.checkpoint_every == 0:
             work = work.checkpoint()
     return {q: QuantileModel(q, base[i], values[i][: best[i][1]], best[i][1], curves[i],
-                             on_mean=start is not None)
+                             stopped=not active[i], on_mean=start is not None)
             for i, q in enumerate(levels)}

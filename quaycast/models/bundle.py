@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quaycast.models.boosting import (BoostParams, MeanModel, QuantileModel, feature_vector, fit_mean,
                                       fit_quantiles)
 from quaycast.models.trees import parse_trees
-from quaycast.session import claim, owns, save_mode
+from quaycast.session import save_mode
 
 Z_80 = 1.96
 
@@ -54,18 +54,25 @@ class DelayModel:
             "split").checkpoint()
         train = rows.where(F.col("split") == "train")
         val = rows.where(F.col("split") == "validation")
-        self.mean = fit_mean(train, val, self.features, self.params)
-        leaves = self.mean.with_leaves(
-            table.where(F.col(self.target).isNotNull()).select(
-                *self.features, F.col(self.target).cast("double").alias("_y"), "split"), self.features)
-        leaves = leaves.select("_leaves", "_y", "split").checkpoint()
+        trees = 0
+        while True:
+            self.mean = fit_mean(train, val, self.features, self.params, trees)
+            leaves = self.mean.with_leaves(
+                table.where(F.col(self.target).isNotNull()).select(
+                    *self.features, F.col(self.target).cast("double").alias("_y"), "split"), self.features)
+            leaves = leaves.select("_leaves", "_y", "split").checkpoint()
+            if not self.params.levels:
+                break
+            self.quantiles = fit_quantiles(leaves, self.mean.trees, self.params,
+                                           start=self.mean.score(F.col("_leaves")))
+            # A level may still improve where the mean model's trees end; then grow more of them.
+            if len(self.mean.trees) >= self.params.rounds or all(m.stopped for m in self.quantiles.values()):
+                break
+            trees = min(self.params.rounds, 2 * len(self.mean.trees))
         resid = leaves.where(F.col("split") == "train").select(
             (F.col("_y") - self.mean.score(F.col("_leaves"))).alias("r")).agg(
             F.stddev_pop("r").alias("sd"), F.count("*").alias("n")).first()
         self.residual_std, self.n_train = float(resid["sd"] or 0.0), int(resid["n"])
-        if self.params.levels:
-            self.quantiles = fit_quantiles(leaves, self.mean.trees, self.params,
-                                           start=self.mean.score(F.col("_leaves")))
         return self
 
     # scoring -------------------------------------------------------------------------------
@@ -110,16 +117,15 @@ class DelayModel:
         }
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the bundle under ``path``; an unfitted bundle fails. A bundle this process saved
+        """Write the bundle under ``path``; an unfitted bundle fails. A bundle this run saved
         there before is replaced; any other existing folder is left alone and the save fails."""
         self._require()
-        writer = self.mean.gbt.write()
-        if owns(path):
+        mode, writer = save_mode(path), self.mean.gbt.write()
+        if mode == "overwrite":
             writer = writer.overwrite()
         writer.save(f"{path}/mean_model")
         meta = json.dumps(self.metadata())
-        spark.createDataFrame([(meta,)], "meta string").write.mode(save_mode(path)).parquet(f"{path}/meta")
-        claim(path)
+        spark.createDataFrame([(meta,)], "meta string").write.mode(mode).parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":

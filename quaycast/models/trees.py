@@ -1,10 +1,7 @@
-"""Tree ensembles as column expressions.
+"""Trees of a fitted MLlib ensemble: parsed from its description and scored from leaf numbers.
 
-A fitted ensemble is flattened into five arrays (feature index, threshold, left child, right child,
-leaf value) plus the root of each tree. The arrays enter the plan as constant-folded literals and
-a row is scored by walking every tree with nested ``aggregate`` expressions, so scoring runs in the
-JVM with no UDF and its expression size does not grow with the number of trees. Splits follow
-MLlib: ``x[feature] <= threshold`` goes left (NaN goes right).
+MLlib gives every row its leaf number per tree; a score is the sum of those leaves' values, looked up
+in constant arrays inside the plan, so batch and stream scoring share one expression without a UDF.
 """
 
 from __future__ import annotations
@@ -96,109 +93,6 @@ def _doubles(xs) -> Column:
     return F.split(F.lit(",".join(repr(float(x)) for x in xs)), ",").cast("array<double>")
 
 
-def _walk(feat, thr, left, right, x, root, depth) -> Column:
-    """1-based index of the leaf reached from ``root`` (1-based) for feature array ``x``."""
-    def step(i, _):
-        f = F.element_at(feat, i)
-        return (F.when(f < 0, i)
-                .when(F.element_at(x, f + 1) <= F.element_at(thr, i), F.element_at(left, i))
-                .otherwise(F.element_at(right, i)))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), root, step)
-
-
-def flatten(trees: list[Tree], values: list[list[float]] | None = None):
-    """Global arrays over all trees (children re-indexed, 1-based) and root positions."""
-    feat, thr, left, right, val, roots = [], [], [], [], [], []
-    for t_i, t in enumerate(trees):
-        off = len(feat)
-        roots.append(off + 1)
-        vals = values[t_i] if values is not None else [v * t.weight for v in t.value]
-        for i in range(len(t.feature)):
-            feat.append(t.feature[i])
-            thr.append(t.threshold[i])
-            left.append(t.left[i] + off + 1 if t.left[i] >= 0 else 0)
-            right.append(t.right[i] + off + 1 if t.right[i] >= 0 else 0)
-            val.append(vals[i])
-    return feat, thr, left, right, val, roots
-
-
-def depth_of(trees: list[Tree]) -> int:
-    def d(t, i):
-        return 0 if t.feature[i] < 0 else 1 + max(d(t, t.left[i]), d(t, t.right[i]))
-    return max((d(t, 0) for t in trees), default=0)
-
-
-def ensemble_score(trees: list[Tree], x: Column, base: float = 0.0,
-                   values: list[list[float]] | None = None) -> Column:
-    """``base + sum over trees of leaf value`` (by default leaf prediction times tree weight)."""
-    if not trees:
-        return F.lit(float(base))
-    feat, thr, left, right, val, roots = flatten(trees, values)
-    fa, ta, la, ra, va = _ints(feat), _doubles(thr), _ints(left), _ints(right), _doubles(val)
-    depth = depth_of(trees)
-    total = F.aggregate(_ints(roots), F.lit(0.0), lambda acc, r: acc + F.element_at(
-        va, _walk(fa, ta, la, ra, x, r, depth)))
-    return F.lit(float(base)) + total
-
-
-def leaf_index(tree: Tree, x: Column) -> Column:
-    """0-based node index of the leaf of ``tree`` reached by ``x``."""
-    feat, thr, left, right, _, _ = flatten([tree])
-    leaf = _walk(_ints(feat), _doubles(thr), _ints(left), _ints(right), x, F.lit(1), depth_of([tree]))
-    return leaf - 1
-
-
-def to_dict(t: Tree) -> dict:
-    return {"feature": t.feature, "threshold": t.threshold, "left": t.left, "right": t.right,
-            "value": t.value, "weight": t.weight}
-
-
-def from_dict(d: dict) -> Tree:
-    return Tree(list(d["feature"]), [float(x) for x in d["threshold"]], list(d["left"]),
-                list(d["right"]), [float(x) for x in d["value"]], float(d["weight"]))
-
-
-def tree_case(tree: Tree, columns: list[Column], values: list[float] | None = None) -> Column:
-    """One tree as a nested ``CASE WHEN`` over feature columns (compiled by whole-stage codegen)."""
-    vals = values if values is not None else [v * tree.weight for v in tree.value]
-
-    def node(i):
-        f = tree.feature[i]
-        if f < 0:
-            return F.lit(float(vals[i]))
-        return F.when(columns[f] <= F.lit(float(tree.threshold[i])), node(tree.left[i])).otherwise(
-            node(tree.right[i]))
-    return node(0)
-
-
-def leaf_case(tree: Tree, columns: list[Column]) -> Column:
-    """0-based node index of the leaf reached, as a nested ``CASE WHEN``."""
-    def node(i):
-        f = tree.feature[i]
-        if f < 0:
-            return F.lit(i)
-        return F.when(columns[f] <= F.lit(float(tree.threshold[i])), node(tree.left[i])).otherwise(
-            node(tree.right[i]))
-    return node(0)
-
-
-def ensemble_case(trees: list[Tree], columns: list[Column], base: float = 0.0,
-                  values: list[list[float]] | None = None, chunk: int = 25) -> Column:
-    """``base`` plus the sum of tree values; trees are summed in chunks so that generated methods
-    stay small."""
-    terms = [tree_case(t, columns, values[i] if values is not None else None) for i, t in enumerate(trees)]
-    if not terms:
-        return F.lit(float(base))
-    parts = []
-    for s in range(0, len(terms), chunk):
-        part = terms[s]
-        for t in terms[s + 1: s + chunk]:
-            part = part + t
-        parts.append(part)
-    total = F.aggregate(F.array(*parts), F.lit(0.0), lambda acc, v: acc + v) if len(parts) > 1 else parts[0]
-    return F.lit(float(base)) + total
-
-
 def leaf_values(tree: Tree, node_values: list[float] | None = None) -> list[float]:
     """Leaf values in MLlib's leaf order (left to right), by default prediction times tree weight."""
     vals = node_values if node_values is not None else [v * tree.weight for v in tree.value]

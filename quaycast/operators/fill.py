@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaycast.operators.joins import join_null_safe
-from quaycast.operators.quantiles import exact_quantiles
 
 STRATEGIES = ("forward_fill", "backward_fill", "mean", "median", "drop")
 
@@ -46,11 +45,10 @@ def fill_mean(df: DataFrame, columns, keys=("unit_id",)) -> DataFrame:
 
 
 def fill_median(df: DataFrame, columns, keys=("unit_id",)) -> DataFrame:
-    """Exact interpolated series median of the non-null values."""
-    out = df
-    for c in columns:
-        med = exact_quantiles(df, keys, c, [0.5], [f"_fill_{c}"])
-        out = join_null_safe(out, med, keys, "left")
+    """Exact interpolated series median of the non-null values; one aggregation serves all columns. A series
+    has a bounded length, so its values fit one task."""
+    medians = df.groupBy(*keys).agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(f"_fill_{c}") for c in columns])
+    out = join_null_safe(df, medians, keys, "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in columns}).drop(
         *[f"_fill_{c}" for c in columns])
 

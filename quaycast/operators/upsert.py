@@ -4,7 +4,7 @@ Each merged batch is folded per key and written under its own name; the table is
 all merged batches again. Both folds (winner by ``(ingested_at, reading_id)``, union of seen
 ``reading_id``s) are associative, commutative and idempotent, so the table does not depend on how
 the feed was cut into batches or in which order they arrived, and re-merging a batch changes
-nothing. A write costs only the batch; :func:`compact` folds the merged batches into one.
+nothing. A write costs only the batch.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ KEPT = ["reading_id", "workload", "delay_minutes", "ingested_at"]
 
 def _fold(df: DataFrame, ids: str) -> DataFrame:
     winner = F.max(F.struct("ingested_at", "reading_id", "workload", "delay_minutes"))
-    return df.groupBy(*KEY).agg(winner.alias("_w"), F.array_distinct(F.flatten(F.collect_list(ids))).alias(
+    return df.groupBy(*KEY).agg(winner.alias("_w"), F.array_distinct(F.flatten(F.collect_set(ids))).alias(
         "seen_ids"))
 
 
@@ -46,9 +46,3 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     return folded.select(*KEY, "_w.reading_id", "_w.workload", "_w.delay_minutes", "_w.ingested_at",
                          F.size("seen_ids").cast("bigint").alias("versions"))
 
-
-def compact(spark: SparkSession, table_path: str, name: str = "compacted") -> None:
-    """Fold every merged batch into a single batch named ``name`` in a new table folder."""
-    merged = spark.read.parquet(f"{table_path}/merged").drop("batch")
-    write_table(_fold(merged, "seen_ids").select(*KEY, "_w.*", "seen_ids"),
-                f"{table_path}-{name}/merged/batch={name}")

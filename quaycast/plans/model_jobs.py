@@ -13,6 +13,7 @@ import inspect
 import json
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from quaycast.operators.fill import fill_forward
 from quaycast.operators.metrics import regression_metrics
 from quaycast.operators.series import temporal_split
 from quaycast.reports import evaluation as ev, interpret as ip
-from quaycast.session import claim, named_run, run_name, save_mode, shared_dir, source_digest, work_path
+from quaycast.session import named_run, run_name, save_mode, shared_dir, table_digest, work_path
 from quaycast.sources.files import write_table
 from quaycast.sources.tables import MEASURES, read_table
 
@@ -99,23 +100,27 @@ def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -
     """Train (or reuse) the delay model on the tables under ``root``.
 
     Without a named run, a bundle and feature table are kept in a write-once folder of the shared
-    folder per code signature and tables, and later runs load them instead of training again;
+    folder per code signature and state of the readings, and later runs over unchanged readings load
+    them instead of training again;
     an incomplete folder there is left alone and the run trains into its own folder. A named run
     (``spark.quaycast.run``) always trains into its own folder."""
     params = params or BoostParams()
     sig = code_signature(params)
-    key = (root, sig, run_name(spark))
+    state = table_digest(spark, [f"{root}/readings.parquet"])
+    key = (root, state, sig, run_name(spark))
     if key in _TRAINED:
         return _TRAINED[key]
-    own = work_path(spark, f"delay_model/{sig}", root)
+    own = work_path(spark, f"delay_model/{sig}-{state}", root)
     built = None
     if not named_run(spark):
-        shared = f"{shared_dir(spark)}/quaycast/models/{sig}/{source_digest(root)}"
+        shared = f"{shared_dir(spark)}/quaycast/models/{sig}/{state}"
         try:
             model = DelayModel.load(spark, f"{shared}/model")
             table = spark.read.parquet(f"{shared}/features")
             built = (model, table, f"{shared}/model", f"{shared}/features")
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             try:
                 built = _train_into(spark, root, params, shared)
             except Exception as e:
@@ -232,7 +237,6 @@ def combined_results_job(spark: SparkSession, root: str) -> DataFrame:
 def write_report(report: DataFrame, path: str) -> None:
     """Write a one-row report as JSON; replaces only a report this process wrote."""
     report.coalesce(1).write.mode(save_mode(path)).json(path)
-    claim(path)
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -293,8 +297,8 @@ def stream_score_requests_job(spark: SparkSession, root: str) -> DataFrame:
     from quaycast.streaming.score import score_stream
     t = trained(spark, root)
     base = work_path(spark, "stream_score_requests", root)
-    return score_stream(spark, t.model_path, root, f"{base}/scores", f"{base}/rejects",
-                        f"{base}/checkpoint", glob="decision_requests.parquet")
+    return score_stream(spark, t.model_path, f"{root}/decision_requests.parquet", f"{base}/scores", f"{base}/rejects",
+                        f"{base}/checkpoint")
 
 
 def recommend_horizon_job(spark: SparkSession, root: str) -> DataFrame:
@@ -327,14 +331,14 @@ def walk_forward_backtest(spark: SparkSession, root: str, cutoffs: int = 3, hori
     evaluate each on the following week. Rows before a cut-off are split chronologically into
     train and validation (85/15) for round selection. One row per cut-off.
 
-    Each cut-off retrains from scratch, so the default retraining is lighter than the main
-    model's (30 rounds, patience 10, no quantile models); pass ``params`` to change it."""
-    params = params or BoostParams(levels=(), rounds=30, patience=10)
+    Each cut-off retrains from scratch with the main model's settings; quantile models are left out, as
+    only the mean forecast is evaluated. The last week ends with the last reading."""
+    params = params or BoostParams(levels=())
     table = trained(spark, root).table
     span = table.agg(F.max("ts").alias("end")).first()["end"]
     rows = []
     import datetime as _dt
-    last = _dt.datetime(span.year, span.month, span.day)
+    last = span + _dt.timedelta(microseconds=1)
     for i in range(cutoffs, 0, -1):
         cut = last - _dt.timedelta(days=horizon_days * i)
         end = cut + _dt.timedelta(days=horizon_days)

@@ -11,7 +11,7 @@ from quaycast.streaming.ingest import ingest_stream
 
 def stream_ingest_readings_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "stream_ingest_readings", root)
-    return ingest_stream(spark, root, f"{base}/table", f"{base}/checkpoint", glob="readings.parquet")
+    return ingest_stream(spark, f"{root}/readings.parquet", f"{base}/table", f"{base}/checkpoint")
 
 
 STREAM_INGEST_READINGS_SQL = """
@@ -23,7 +23,7 @@ QUALIFY row_number() OVER (PARTITION BY unit_id, ts ORDER BY ingested_at DESC, r
 
 def stream_hourly_delay_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "stream_hourly_delay", root)
-    return hourly_stream(spark, root, f"{base}/table", f"{base}/checkpoint", glob="readings.parquet")
+    return hourly_stream(spark, f"{root}/readings.parquet", f"{base}/table", f"{base}/checkpoint")
 
 
 STREAM_HOURLY_DELAY_SQL = """

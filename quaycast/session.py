@@ -72,22 +72,64 @@ def source_digest(source: str) -> str:
     return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
 
 
+def table_digest(spark: SparkSession, paths) -> str:
+    """Digest of the tables at ``paths`` as they are now: path, size and modification time of every file.
+    Adding, removing or rewriting a file changes it. Read from file listings, not from the rows."""
+    h = hashlib.sha1()
+    for path in paths:
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        files, found = fs.listFiles(root, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        h.update("\n".join([path, *sorted(found)]).encode())
+    return h.hexdigest()[:12]
+
+
 def work_path(spark: SparkSession, job: str, source: str) -> str:
     """Output location of ``job`` run over ``source`` in this run's own folder of the shared
     folder; re-running the job in the same run replaces its own output."""
     return f"{shared_dir(spark)}/quaycast/runs/{run_name(spark)}/{job}/{source_digest(source)}"
 
 
-def save_mode(path: str) -> str:
-    """``overwrite`` for a folder this process wrote itself, else ``errorifexists``: a write never
-    replaces data that it did not make in this run."""
-    return "overwrite" if path.rstrip("/") in _MADE else "errorifexists"
+def new_run_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder of this run."""
+    return f"{shared_dir(spark)}/quaycast/runs/{run_name(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _marker(path: str):
+    """File system and place of the note beside ``path`` that names the run it belongs to."""
+    spark = SparkSession.getActiveSession()
+    note = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".owner")
+    return spark, note.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), note
 
 
 def owns(path: str) -> bool:
-    return path.rstrip("/") in _MADE
+    """True when this run, maybe in an earlier process, claimed ``path``."""
+    if path.rstrip("/") in _MADE:
+        return True
+    spark, fs, note = _marker(path)
+    if not fs.exists(note):
+        return False
+    stream = fs.open(note)
+    try:
+        return bytes(stream.readAllBytes()).decode() == run_name(spark)
+    finally:
+        stream.close()
 
 
-def claim(path: str) -> None:
-    """Record that this process wrote ``path``."""
-    _MADE.add(path.rstrip("/"))
+def save_mode(path: str) -> str:
+    """How to write to ``path``: ``overwrite`` for a folder of this run, else ``errorifexists``, so that a
+    write never replaces data that another run made.
+
+    A free path is claimed before anything is written, so a run that stopped half-way can write it again."""
+    if owns(path):
+        return "overwrite"
+    spark, fs, note = _marker(path)
+    if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path)):
+        stream = fs.create(note, False)
+        stream.write(bytearray(run_name(spark).encode()))
+        stream.close()
+        _MADE.add(path.rstrip("/"))
+    return "errorifexists"

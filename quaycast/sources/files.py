@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quaycast.session import claim, save_mode
+from quaycast.session import save_mode
 
 #: Timestamp text with microseconds, used both ways for CSV and JSON.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -13,7 +13,7 @@ FORMATS = ("parquet", "csv", "json")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
-    """Write ``df`` to ``path``; unknown formats raise. A folder this process wrote before is
+    """Write ``df`` to ``path``; unknown formats raise. A folder this run wrote before is
     replaced; any other existing folder is left alone and the write fails."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
@@ -26,14 +26,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=())
         w.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path)
     else:
         w.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
-    claim(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table` with a declared schema, columns in its order."""
+    """Read a table written by :func:`write_table` with a declared schema, columns in its order.
+    A CSV or JSON row that does not fit the schema raises."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
-    r = spark.read.schema(schema)
+    r = spark.read.schema(schema).option("mode", "FAILFAST")
     if fmt == "parquet":
         df = r.parquet(path)
     elif fmt == "csv":

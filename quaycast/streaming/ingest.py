@@ -33,8 +33,3 @@ def ingest_stream(spark: SparkSession, folder: str, table_path: str, checkpoint:
     run_to_end(start_ingest(stream, table_path, checkpoint))
     return upsert.read_latest(spark, table_path).select(
         "unit_id", "ts", "reading_id", "delay_minutes", "ingested_at")
-
-
-def curated_from_stream(spark: SparkSession, table_path: str) -> DataFrame:
-    return upsert.read_latest(spark, table_path).select(
-        "unit_id", "ts", "reading_id", F.col("delay_minutes"), "ingested_at")
