@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
 #: Parts kept by a worker; the cache starts anew when it is full.
-CACHE_PARTS = 600_000
+CACHE_PARTS = 1_000_000
 #: Longer parts are encoded but not kept.
 CACHE_CHARS = 64
 
+_GAP = re.compile(r" (?=\S)")
+_RUN = re.compile(r" \s")
+
 _ENCODERS: dict[tuple[str, bool], "TextEncoder"] = {}
 
 
@@ -23,7 +27,7 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``keeps_spaces``: the vocabulary encodes a space together with the word after it; otherwise white
-    space leaves no ids.
+    space leaves no ids and upper case counts as lower case.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
@@ -31,32 +35,37 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.gap = re.compile(r"(?<=\S) (?=\S)" if keeps_spaces else r"[ \t\n\r]+")
         self.lead = " " if keeps_spaces else ""
         self.cache: dict[str, bytes] = {}
 
+    def _split(self, text: str) -> list[str]:
+        if not self.lead:
+            if "<|" not in text:  # special tokens are found before the vocabulary's own lower-casing
+                text = text.encode().lower().decode()
+            return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        # White space in a row is encoded together, up to the space that goes with the next word.
+        return _GAP.split(text) if _RUN.search(text) else text.split(" ")
+
     def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(parts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = list(accumulate((4 * len(x) for x in found), initial=0))
+        return [data[start:end] for start, end in pairwise(ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         lead, cache = self.lead, self.cache
         if len(cache) > CACHE_PARTS:
             cache.clear()
-        split = [self.gap.split(text) for text in texts]
+        split = [self._split(text) for text in texts]
         # The first part has no space before it, so it is encoded apart from the kept ones.
-        first = self._encode([parts[0] for parts in split]) if lead else [b""] * len(split)
-        rest = [parts[1:] if lead else parts for parts in split]
-        unseen = list({part for parts in rest for part in parts}.difference(cache))
+        first = self._encode([parts.pop(0) for parts in split]) if lead else [b""] * len(split)
+        unseen = list(set().union(*split).difference(cache))
         ids = self._encode([lead + part for part in unseen]) if unseen else []
-        longer = {part: x for part, x in zip(unseen, ids) if len(part) > CACHE_CHARS}
-        cache.update((part, x) for part, x in zip(unseen, ids) if len(part) <= CACHE_CHARS)
-        out = []
-        for head, parts in zip(first, rest):
-            if longer:
-                out.append(head + b"".join([cache[p] if p in cache else longer[p] for p in parts]))
-            else:
-                out.append(head + b"".join(map(cache.__getitem__, parts)))
+        cache.update(zip(unseen, ids))
+        out = [head + b"".join(map(cache.__getitem__, parts)) for head, parts in zip(first, split)]
+        for part in unseen:
+            if len(part) > CACHE_CHARS:
+                del cache[part]
         return out
 
 
