@@ -13,7 +13,7 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 
 #: Parts kept by a worker; the cache starts anew when it is full.
-CACHE_PARTS = 1_000_000
+CACHE_PARTS = 500_000
 #: Longer parts are encoded but not kept.
 CACHE_CHARS = 64
 
@@ -77,7 +77,7 @@ def encoder(path: str, keeps_spaces: bool) -> TextEncoder:
     return _ENCODERS[key]
 
 
-def slices(texts: list[str | None], max_chars: int = 4_000_000):
+def slices(texts: list[str | None], max_chars: int = 2_000_000):
     """(start, texts) of runs of texts with a bounded total length; null texts become empty."""
     start, held, size = 0, [], 0
     for i, text in enumerate(texts):
