@@ -54,7 +54,7 @@ def test_line_simhash(spark):
 
 
 def test_repeated_lines_go_and_others_stay(spark):
-    same, near, short = prose(60), prose(70), "too short to count"
+    same, near, short = prose(60), prose(70), "a short line"
     edited = near.replace(near.split()[20], "changed")
     clean = [prose(40) for _ in range(6)]
     texts = [f"{clean[0]}\n{same}\n{short}", f"{same.upper()} !\n{clean[1]}\n{short}", f"{clean[2]}\n{near}", f"{edited}\n{clean[3]}", None, "", "\n\n",
@@ -62,7 +62,7 @@ def test_repeated_lines_go_and_others_stay(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(None, same, "x")], "doc_id long, text string, n_removed string")
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.drop_repeated_lines(docs.repartition(3)).collect()}
     assert got[0] == (texts[0], 0) and got[2] == (texts[2], 0)
-    assert got[1] == (f"{clean[1]}\n{short}", 1)
+    assert got[1] == (clean[1], 2)
     assert got[4] == (None, 0) and got[5] == ("", 0) and got[6] == ("\n\n", 0)
     assert got[7] == (f"{clean[4]}\n{clean[5]}", 1) and got[None] == ("", 1)
     hashes = lambda t: [r[0] for r in spark.createDataFrame([(w,) for w in t.split()], "w string").select(F.xxhash64("w")).collect()]
@@ -75,6 +75,13 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_by_normal_form(spark):
+    texts = ["Read more\n\n---\nกา กี", "read  MORE!\n\n***\n---\nกี กา", "\n \n***"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\n***\nกี กา", 2), 2: ("\n ", 1)}
+
+
 def test_edit_distance_against_table():
     for _ in range(200):
         a, b = (rng.integers(0, 4, rng.integers(0, 12)).tolist() for _ in range(2))
