@@ -82,6 +82,14 @@ def test_short_lines_repeat_by_normal_form(spark):
     assert got == {0: (texts[0], 0), 1: ("\n***\nกี กา", 2), 2: ("\n ", 1)}
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    line, own = prose(20), [prose(20) for _ in range(6)]
+    rows = [(1, f"{line}\n{own[0]}"), (5, f"{line}\n{own[1]}"), (5, f"{own[2]}\n{own[1]}"), (None, f"{line}\n{own[3]}"), (None, f"{own[4]}\n{own[3]}")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = "\n".join(r.text for r in got).split("\n")
+    assert len(got) == 5 and sorted(kept) == sorted([line, *own[:5]])
+
+
 def test_edit_distance_against_table():
     for _ in range(200):
         a, b = (rng.integers(0, 4, rng.integers(0, 12)).tolist() for _ in range(2))
