@@ -48,7 +48,7 @@ def line_fingerprint(spark, hashes):
 
 
 def test_line_simhash(spark):
-    for n in (1, 2, 10, 64, 126, 127):
+    for n in (1, 2, 10, 64, 126, 127, 128, 5000, 32767):
         hashes = rng.integers(-2 ** 63, 2 ** 63, n).tolist()
         assert line_fingerprint(spark, hashes) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > n)
 
@@ -65,13 +65,7 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert got[1] == (clean[1], 2)
     assert got[4] == (None, 0) and got[5] == ("", 0) and got[6] == ("\n\n", 0)
     assert got[7] == (f"{clean[4]}\n{clean[5]}", 1) and got[None] == ("", 1)
-    hashes = lambda t: [r[0] for r in spark.createDataFrame([(w,) for w in t.split()], "w string").select(F.xxhash64("w")).collect()]
-    fingerprint = lambda t: line_fingerprint(spark, hashes(t))
-    apart = fingerprint(near) ^ fingerprint(edited)
-    if any(not apart >> start & (1 << n) - 1 for start, n in lines.BLOCKS) and apart.bit_count() <= lines.MAX_BITS:
-        assert got[3] == (clean[3], 1)
-    else:
-        assert got[3] == (texts[3], 0)
+    assert got[3] == (clean[3], 1)
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -90,6 +84,29 @@ def test_texts_that_share_an_id_are_told_apart(spark):
     assert len(got) == 5 and sorted(kept) == sorted([line, *own[:5]])
 
 
+def test_edited_lines_against_all_pairs(spark):
+    first = [prose(int(rng.integers(10, 120))) for _ in range(500)]
+    rows = []
+    for i, line in enumerate(first):
+        words = line.split()
+        for at in rng.choice(len(words), max(1, int(len(words) * (0.1, 0.2, 0.25)[i % 3])), replace=False):
+            words[at] = str(rng.choice(WORDS))
+        rows.append((i, line, " ".join(words)))
+    pairs = spark.createDataFrame(rows, "i long, a string, b string")
+    alike = pairs.select("i", F.expr("1 - levenshtein(a, b) / greatest(length(a), length(b))").alias("s")).collect()
+    want = {r.i for r in alike if 0.8 <= r.s < 0.9}
+    docs = pairs.selectExpr("i as doc_id", "a as text").union(pairs.selectExpr("i + 1000", "b"))
+    gone = {r.doc_id - 1000 for r in lines.drop_repeated_lines(docs).where("n_removed = 1").collect()}
+    assert len(want) > 150 and len(gone & want) >= 0.95 * len(want), (len(gone & want), len(want))
+    assert gone <= {r.i for r in alike if r.s >= 0.8 - 1e-9}
+
+
+def test_unspaced_lines_with_an_edit(spark):
+    letters = [chr(0x4E00 + int(k)) for k in rng.permutation(3000)[:40]]
+    docs = spark.createDataFrame([(1, "".join(letters)), (2, "".join(letters[:20] + ["新"] + letters[21:]))], "doc_id long, text string")
+    assert sorted(r.n_removed for r in lines.drop_repeated_lines(docs).collect()) == [0, 1]
+
+
 def test_edit_distance_against_table():
     for _ in range(200):
         a, b = (rng.integers(0, 4, rng.integers(0, 12)).tolist() for _ in range(2))
