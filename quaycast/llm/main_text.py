@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from quaycast.llm.tables import table
 
-#: Elements whose content is never text for readers.
-HIDDEN = "script|style|template|noscript|svg|head|title|iframe|textarea|select|math"
+#: Elements whose content is never text for readers. Drawings (svg) are not either, but end at other elements too.
+HIDDEN = "script|style|template|noscript|title|iframe|textarea|select|annotation|annotation-xml"
 #: Elements that do not end a block.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+                   "math mi mn mo ms mtext mrow msup msub msubsup mfrac msqrt mroot mover munder munderover mtable mtr mtd mspace mstyle mpadded "
+                   "mphantom mfenced menclose merror mmultiscripts mprescripts maction semantics".split())
+#: Elements that end a drawing whose end tag is missing.
+AFTER_DRAWING = frozenset("blockquote body center dd div dl dt h1 h2 h3 h4 h5 h6 hr li menu ol p pre table ul article section main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends, as their end tags may be left out.
 IMPLIED = frozenset("p li dt dd tr td th option".split())
@@ -32,14 +36,14 @@ OTHER_NAMES = ("nav menu header footer aside sidebar banner ad ads advert promo
 TRAIN_PAGES, PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 200, 128, 16, 16
 SIZE = PATH_SIZE + WORD_SIZE + 5
 
-_PIECE = re.compile(rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+_PIECE = re.compile(rf"<!--.*?(?:-->|$)|<(?:{HIDDEN})(?:\s(?:[^>]*[\s\"'])?)?/>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def blocks_of(page: str | None) -> list[tuple[tuple, str, int]]:
     """(tag path, text, characters in links) of each leaf block with text, in page order. A path entry is a tag
     with its class, id and role words."""
-    out, stack, held, linked, in_link = [], [], [], 0, 0
+    out, stack, held, linked, in_link, drawing, foreign = [], [], [], 0, 0, 0, 0
 
     def close():
         nonlocal linked
@@ -52,12 +56,28 @@ def blocks_of(page: str | None) -> list[tuple[tuple, str, int]]:
     for m in _PIECE.finditer(page or ""):
         text = m[5]
         if text is not None:
+            if drawing:
+                continue
             held.append(text)
             linked += len(text) if in_link else 0
             continue
         if m[3] is None:
             continue
         tag, ends = m[3].lower(), bool(m[2])
+        if tag == "svg":
+            if not m[4].endswith("/"):
+                drawing = max(0, drawing + (-1 if ends else 1))
+                foreign = foreign if drawing else 0
+            continue
+        if drawing:
+            if tag == "foreignobject":
+                foreign = max(0, foreign + (-1 if ends else 1))
+            if foreign or tag not in AFTER_DRAWING:
+                continue
+            drawing = 0
+        if tag == "head":  # its end tag may be left out, and all that it may hold is hidden by itself
+            close()
+            continue
         if tag in INLINE:
             if tag == "a":
                 in_link = 0 if ends else 1

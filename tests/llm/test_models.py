@@ -86,3 +86,12 @@ def test_blocks_of_broken_markup():
     cut = lambda h: [text for _, text, _ in main_text.blocks_of(h)]
     assert cut("a<p>b<b>c</b> d<br>e<div>f<!-- <p>no --><style>x</style>g") == ["a", "bc d e", "fg"]
     assert cut("1 < 2 &lt;&nbsp;3</p></p><script>open") == ["1 < 2 < 3"]
+
+
+def test_hidden_elements_end_where_the_page_goes_on():
+    cut = lambda h: [text for _, text, _ in main_text.blocks_of(h)]
+    assert cut("<html><head><title>t</title><meta charset=x><body><p>a</p>") == ["a"]
+    assert cut("<p>a <svg/>b <svg><text>no</text><svg></svg>no</svg>c</p><svg viewBox='0 0 1 1' /><p>d</p>") == ["a b c", "d"]
+    assert cut("<svg><path d=x><p>a</p><svg><foreignObject><div>no</div></foreignObject></svg><p>b</p>") == ["a", "b"]
+    assert cut('<iframe src="x" /><p>a</p><iframe src=http://x.org/>no</iframe><select-box>b</select-box>') == ["a", "b"]
+    assert cut("<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> then</p>") == ["if x=2 then"]
