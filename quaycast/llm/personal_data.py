@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaycast.llm.tables import table
+from quaycast.llm.tables import save_table, table
 
 #: Kinds with an exact pattern, in the order in which spans are listed, then what only the field finds.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +33,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
+# What a passage opens at: digits, at signs, names of credentials, and the second change of case in a long token.
+_OPENS = re.compile(r"[0-9@]|((?i:token|secret|passw(?:or)?d|api[_-]?key))|[a-z][A-Z]+[a-z]+[A-Z]")
 _SECRET = re.compile(r"(?i)(?:token|secret|password|passwd|api[_-]?key)[\"']?\s*[:=]\s*[\"']?([A-Za-z0-9_+/-]{12,})")
 
 
@@ -74,19 +76,22 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def passages(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words (start, end) around those with a digit or an at sign: three before, one after."""
-    if not _HINT.search(text):
+    """Runs of words (start, end) around those that may belong to personal data: three before, one after, and two
+    after the name of a credential."""
+    if not _OPENS.search(text):
         return []
     out, last = [], -1
     words = [m.span() for m in _WORD.finditer(text)]
     for i, (a, b) in enumerate(words):
-        if _HINT.search(text, a, b):
+        found = _OPENS.search(text, a, b)
+        if found:
+            end = i + (3 if found[1] else 2)
             first = max(i - 3, last + 1)
             if out and first <= last + 1 and i - 3 <= last:
-                out[-1] += words[last + 1:i + 2]
+                out[-1] += words[last + 1:end]
             else:
-                out.append(words[first:i + 2])
-            last = min(i + 1, len(words) - 1)
+                out.append(words[first:end])
+            last = max(last, min(end, len(words)) - 1)
     return out
 
 
@@ -204,14 +209,28 @@ def known_spans(text: str, words: list) -> dict:
 
 
 def fit_field(docs: DataFrame, limit: int = TRAIN_PASSAGES) -> SpanField:
-    """Fit the field on at most ``limit`` passages of ``docs``, labelled by patterns."""
+    """Fit the field on at most ``limit`` passages of ``docs``, labelled by patterns. Every kind that the texts
+    hold has its share of them, however rare it is."""
     def cut(batches):
+        given = [0] * len(KINDS)
         for batch in batches:
-            found = [text[run[0][0]:run[-1][1]] for x in batch.column(0) for text in [x.as_py() or ""] for run in passages(text) if len(run) <= 40]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["text"])
+            found = []
+            for x in batch.column(0):
+                text = x.as_py() or ""
+                for run in passages(text):
+                    if len(run) <= 40:
+                        kind = max(known_spans(text[run[0][0]:run[-1][1]], [(a - run[0][0], b - run[0][0]) for a, b in run]).values())
+                        if given[kind] < limit:  # more of a kind are never drawn
+                            given[kind] += 1
+                            found.append((kind, text[run[0][0]:run[-1][1]]))
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([t for _, t in found], pa.string())], ["kind", "text"])
 
     field = SpanField()
-    rows = docs.where(F.col("text").rlike("[0-9@]")).select(F.col("text").cast("string")).mapInArrow(cut, "text string").limit(limit).collect()
+    held = save_table(docs.select(F.col("text").cast("string")).mapInArrow(cut, "kind int, text string"), "fitting-passages")
+    drawn = [held.where(F.col("kind") == k).orderBy(F.xxhash64("text"), "text").limit(limit).collect() for k in range(len(KINDS))]
+    share = limit // (len(KINDS) + 2)
+    rows = [row for kind in drawn[1:] for row in kind[:share]]
+    rows += [row for kind in [drawn[0], *(k[share:] for k in drawn[1:])] for row in kind][:limit - len(rows)]
     ready = []
     for text in sorted(r.text for r in rows):
         words = [m.span() for m in _WORD.finditer(text)]
@@ -228,6 +247,8 @@ def all_spans(text: str, field: SpanField) -> tuple[list, list]:
     base, added = pattern_spans(text), []
     for words in passages(text):
         for kind, a, b in field.spans(text, words):
+            named = _SECRET.search(text, a, b)
+            a, b = named.span(1) if named else (a, b)  # a name and its value may be one word
             if kind not in PATTERN_KINDS and a < b and not any(a < e and s < b for _, s, e in base):
                 added.append((kind, a, b))
     return base, added

@@ -55,6 +55,18 @@ def test_field_finds_credentials(spark):
     assert personal_data.find_personal_data(docs.limit(0), personal_data.fit_field(docs.limit(0))).count() == 0
 
 
+def test_credentials_of_letters_alone_behind_many_dates(spark):
+    # Made-up credentials: two words of letters, behind more passages with dates than the field is fitted on.
+    made = lambda: "".join(str(rng.choice(WORDS)).title() for _ in range(5)) + "Xyz"
+    values = [made() for _ in range(120)]
+    rows = [(i, f"{prose(6)} on {i % 28 + 1}.{i % 12 + 1}.2020 {prose(4)}") for i in range(1500)]
+    rows += [(2000 + i, f"{prose(6)} password={v} {prose(6)}") for i, v in enumerate(values)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.fit_field(docs)).collect()}
+    assert sum([text[s.start:s.end] for s in got[i].spans] == [v] for (i, text), v in zip(rows[1500:], values)) >= 114
+    assert sum(bool(got[i].spans) for i in range(1500)) <= 15
+
+
 def page(body):
     return (f'<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/x">{prose(1)}</a><li><a href="/y">{prose(2)}</a></ul></nav>'
             f'<div class="ad">{prose(6)}</div><article><h1>{body[0]}</h1><p><b>{body[1]} &amp; x<br><p>{body[2]}</p></article><footer>&copy; {prose(5)}</footer></body></html>')
