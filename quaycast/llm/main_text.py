@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaycast.llm.tables import table
+from quaycast.llm.tables import save_table, table
 
 #: Elements whose content is never text for readers. Drawings (svg) are not either, but end at other elements too.
 HIDDEN = "script|style|template|noscript|title|iframe|textarea|select|annotation|annotation-xml"
@@ -136,6 +136,7 @@ class BlockLabeller:
 
     def __init__(self, seed: int = 3):
         rng, h = np.random.default_rng(seed), HIDDEN_SIZE
+        self.fitted = False
         self.w = {f"{d}{k}": rng.normal(0, 0.15, s).astype(np.float32) for d in "fb" for k, s in (("x", (SIZE, 4 * h)), ("h", (h, 4 * h)))}
         self.w |= {d + "c": np.repeat(np.array([0, 1, 0, 0], np.float32), h) for d in "fb"}
         self.w |= {"o": rng.normal(0, 0.15, 2 * h).astype(np.float32), "oc": np.zeros(1, np.float32)}
@@ -165,6 +166,7 @@ class BlockLabeller:
     def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 8, rate: float = 0.01) -> None:
         """Gradient descent through time (Adam) on (block vectors, labels) of pages."""
         rng, h, seen = np.random.default_rng(4), HIDDEN_SIZE, 0
+        self.fitted = True
         first, second = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
         for _ in range(rounds):
             order = rng.permutation(len(pages))
@@ -201,7 +203,10 @@ class BlockLabeller:
                     self.w[k] = self.w[k] - rate * (first[k] / (1 - 0.9 ** seen)) / (np.sqrt(second[k] / (1 - 0.99 ** seen)) + 1e-6)
 
     def label(self, pages: list[list]) -> list[np.ndarray]:
-        """True for each block of the article, for every page. Pages of similar length run together."""
+        """True for each block of the article, for every page. Pages of similar length run together. Before
+        fitting, names decide, and where they tell nothing, whether a block is long and mostly outside links."""
+        if not self.fitted:
+            return [np.array([plain_label(*block) for block in page], bool) for page in pages]
         out = [np.zeros(0, bool)] * len(pages)
         order, at = sorted(range(len(pages)), key=lambda k: len(pages[k])), 0
         while at < len(order):
@@ -237,6 +242,12 @@ def named_label(path: tuple) -> float | None:
     return None
 
 
+def plain_label(path: tuple, text: str, linked: int) -> bool:
+    """Whether a block is of the article, by names or else by its text alone."""
+    named = named_label(path)
+    return len(text.split()) >= 10 and 2 * linked < len(text) if named is None else named > 0
+
+
 def other_layout(blocks: list, labels: np.ndarray, rng) -> tuple[list, np.ndarray]:
     """The same texts in another layout, so that the labeller learns more ways to build a page than its
     fitting pages show: parts get other containers, and some move behind or into the article."""
@@ -257,15 +268,45 @@ def other_layout(blocks: list, labels: np.ndarray, rng) -> tuple[list, np.ndarra
     return [(p[-8:], t, min(n, len(t))) for p, t, n, _ in rows], np.array([y for *_, y in rows], np.float32)
 
 
+def telling_pages(pages: DataFrame, limit: int) -> list[str]:
+    """Html of at most ``limit`` different pages whose names tell the article, from as many hosts as there are."""
+    html = F.col("html").cast("string")
+    pages = pages.select(F.coalesce(F.regexp_extract(F.col("url").cast("string"), "^[A-Za-z]+://([^/?#]+)", 1), F.lit("")).alias("host"),
+                         F.xxhash64(html).alias("mark"), html.alias("html")).where("length(html) between 200 and 50000")
+
+    def find(batches):
+        turns, seen = {}, set()
+        for batch in batches:
+            found = []
+            for host, mark, page in zip(*(c.to_pylist() for c in batch.columns)):
+                # With enough pages, only hosts that have given none can still add something.
+                if mark in seen or len(seen) >= limit and (host in turns or len(turns) >= limit):
+                    continue
+                if any(named_label(path) for path, *_ in blocks_of(page)):
+                    seen.add(mark)
+                    turns[host] = turns.get(host, 0) + 1
+                    found.append((host, mark, turns[host]))
+            hosts, marks, at = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(marks, pa.int64()), pa.array(at, pa.int64())], ["host", "mark", "turn"])
+
+    found = save_table(pages.mapInArrow(find, "host string, mark long, turn long"), "telling-pages")
+    first = found.groupBy("host").agg(F.min("mark").alias("mark")).orderBy("mark").limit(limit).collect()
+    # Copies of a page may be found by several tasks; the least turn of each counts.
+    more = found.groupBy("mark").agg(F.min("turn").alias("turn")).orderBy("turn", "mark").limit(2 * limit).collect()
+    marks = list(dict.fromkeys(r.mark for r in [*first, *more]))[:limit]
+    if not marks:
+        return []
+    chosen = pages.where(F.col("mark").isin(marks)).dropDuplicates(["mark"]).select("mark", "html").collect()
+    return [r.html for r in sorted(chosen, key=lambda r: r.mark)]
+
+
 def fit_labeller(pages: DataFrame, limit: int = TRAIN_PAGES) -> BlockLabeller:
     """Fit on at most ``limit`` pages whose tags and class names tell the article from the rest, and on the
-    same pages in other layouts. Without such pages the labeller keeps its first weights."""
+    same pages in other layouts. Without such pages the labeller stays unfitted and goes by plain measures."""
     rng, ready = np.random.default_rng(6), []
-    for row in pages.where("length(html) between 200 and 50000").select("html").limit(limit).collect():
-        blocks = blocks_of(row.html)
+    for page in telling_pages(pages, limit):
+        blocks = blocks_of(page)
         known = [named_label(path) for path, *_ in blocks]
-        if 1.0 not in known:
-            continue
         labels = np.array([y or 0.0 for y in known], np.float32)
         ready.append((vectors(blocks), labels))
         for _ in range(4):

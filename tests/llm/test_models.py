@@ -84,6 +84,21 @@ def test_article_is_extracted(spark):
     assert main_text.extract_main_text(pages.limit(0), main_text.fit_labeller(pages.limit(0))).count() == 0
 
 
+def test_fitting_pages_are_found_behind_a_large_source(spark):
+    plain = [(i, "http://large.org/x", f"<div><p>{prose(40)}</p></div><div>{prose(3)}</div>") for i in range(300)]
+    bodies = [[prose(6), prose(30), prose(30)] for _ in range(60)]
+    pages = spark.createDataFrame(plain + [(1000 + i, f"http://h{i % 7}.org/", page(b)) for i, b in enumerate(bodies)],
+                                  "page_id long, url string, html string").coalesce(1)
+    assert len(main_text.telling_pages(pages, 200)) == 60
+    few = main_text.telling_pages(pages, 7)
+    hosts = {r.html: r.url for r in pages.collect()}
+    assert len({hosts[x] for x in few}) == 7
+    assert main_text.fit_labeller(pages).fitted
+    unnamed = main_text.fit_labeller(pages.where("page_id < 300"))
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages.where("page_id < 300"), unnamed).collect()}
+    assert all(got[i] == html[8:html.index("</p>")] for i, _, html in plain)
+
+
 def test_labeller_slopes_against_differences():
     labeller = main_text.BlockLabeller()
     x = rng.normal(0, 1, (5, main_text.SIZE)).astype(np.float32)
