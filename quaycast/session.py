@@ -101,7 +101,9 @@ def new_run_path(spark: SparkSession, name: str) -> str:
 def _marker(path: str):
     """File system and place of the note beside ``path`` that names the run it belongs to."""
     spark = SparkSession.getActiveSession()
-    note = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".owner")
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    # A leading dot hides the note from table readers, also inside a partitioned folder.
+    note = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.owner")
     return spark, note.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), note
 
 
