@@ -1,32 +1,23 @@
-"""Boosted delay models.
-
-* Mean model: MLlib ``GBTRegressor`` with squared loss; the number of rounds is chosen on the
-  validation split (best RMSE, patience 50) from ``evaluateEachIteration`` and predictions use the
-  first ``best_round`` trees.
-* Quantile models (pinball loss, one per level): gradient boosting with leaf renewal, started
-  from the mean model's prediction plus the level's quantile of the training residuals, so each
-  quantile follows the level the mean model tracks. Round ``k`` reuses the partition of the mean
-  model's ``k``-th tree and sets each leaf to the level's quantile of the current residuals of the
-  training rows in it, which is the pinball-optimal leaf value; the update is shrunk by the
-  learning rate. All levels are refitted in one grouped
-  aggregation per round, the validation pinball loss comes from the same pass, and each level
-  stops after 50 rounds without improvement. Lineage is cut with reliable checkpoints.
-
-Every model is evaluated from the leaf indices MLlib computes natively for all trees at once
-(``leafCol``), so scoring is one JVM pass plus a sum of per-tree leaf values.
+"""Boosted delay models: fitting on bounded samples, choice of rounds on all validation rows.
+
+One model is one group of rows: Spark draws each model's sample, and one task per model grows its trees, so the
+mean model, the quantile levels or the models of many cut-off dates are fitted side by side. The validation loss
+of every round is then taken over all validation rows in one distributed pass, and the patience rule picks the
+number of rounds from it.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaycast.models.trees import Tree, leaf_sum, leaf_values, parse_trees
+from quaycast.models.trees import TREE_SCHEMA, Forest, boost
+from quaycast.operators.joins import sized
 
 QUANTILE_LEVELS = (0.1, 0.5, 0.9)
 
@@ -36,15 +27,16 @@ class BoostParams:
     """Settings of the delay models (shared by the mean and the quantile models)."""
     rounds: int = 200
     learning_rate: float = 0.05
-    max_depth: int = 5            # at most 32 leaves (31 requested)
+    max_leaves: int = 31
     feature_fraction: float = 0.8
     row_fraction: float = 0.8
+    resample_every: int = 5       # rounds between draws of rows
     min_rows_per_leaf: int = 20
     patience: int = 50
     seed: int = 42
     levels: tuple = QUANTILE_LEVELS
-    checkpoint_every: int = 10
-    sketch_accuracy: int = 10_000
+    max_bins: int = 64
+    max_rows: int = 40_000        # training rows that one model's trees are grown on, drawn by hash
 
     def check(self) -> None:
         levels = set(self.levels)
@@ -53,14 +45,21 @@ class BoostParams:
 
 
 def feature_value(c: str, present=None) -> Column:
-    """A model input column; missing, NULL or NaN values are 0.0 (trees reject NaN)."""
+    """A model input column; missing, NULL or NaN values are 0.0."""
     if present is not None and c not in present:
         return F.lit(0.0)
     return F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
 def feature_vector(features, present=None) -> Column:
-    return array_to_vector(F.array(*[feature_value(c, present) for c in features]))
+    return F.array(*[feature_value(c, present).cast("float") for c in features])
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """Rows of an array column of equal lengths as a matrix."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def patience_stop(curve, patience: int):
@@ -75,138 +74,60 @@ def patience_stop(curve, patience: int):
     return best, len(curve)
 
 
-@dataclass
-class MeanModel:
-    gbt: object
-    trees: list
-    best_round: int
-    rounds_trained: int
-    val_rmse: list = field(default_factory=list)
-
-    def with_leaves(self, df: DataFrame, features) -> DataFrame:
-        """``df`` with ``_leaves``: the leaf index of every tree for the row's features."""
-        model = self.gbt.copy()
-        model.setFeaturesCol("_features").setPredictionCol("_gbt_prediction").setLeafCol("_leafvec")
-        out = model.transform(df.withColumn("_features", feature_vector(features, set(df.columns))))
-        return out.withColumn("_leaves", vector_to_array("_leafvec").cast("array<int>")).drop(
-            "_features", "_gbt_prediction", "_leafvec")
-
-    def score(self, leaves: Column) -> Column:
-        return leaf_sum(leaves, [leaf_values(t) for t in self.trees[: self.best_round]])
-
-
-def fit_mean(train: DataFrame, validation: DataFrame, features, params: BoostParams,
-             least: int = 0) -> MeanModel:
-    """Fit the squared-loss model on ``train`` and pick its rounds on ``validation``.
-
-    MLlib's tree sequence for a seed does not depend on ``maxIter`` (a shorter fit is a prefix of
-    a longer one), so rounds are fitted in growing chunks and fitting stops as soon as the
-    patience rule has fired, instead of always fitting every round. The first chunk holds twice
-    the patience, so a best round within the first ``patience`` rounds needs a single fit. Without
-    validation rows all rounds are fitted and kept. At least ``least`` trees are grown, also when
-    the mean model itself needs fewer.
-    """
-    has_val = bool(validation.take(1))
-    n = min(params.rounds, max(least, 2 * params.patience)) if has_val else params.rounds
-    while True:
-        gbt = GBTRegressor(featuresCol="_features", labelCol="_y", maxIter=n,
-                           stepSize=params.learning_rate, maxDepth=params.max_depth,
-                           minInstancesPerNode=params.min_rows_per_leaf,
-                           subsamplingRate=params.row_fraction,
-                           featureSubsetStrategy=str(params.feature_fraction), seed=params.seed,
-                           cacheNodeIds=True, checkpointInterval=params.checkpoint_every,
-                           lossType="squared").fit(train)
-        rmse = [math.sqrt(v) for v in gbt.evaluateEachIteration(validation, "squared")] if has_val else []
-        best, stopped = patience_stop(rmse, params.patience) if rmse else (n, n)
-        if stopped < n or n >= params.rounds or not rmse:
-            break
-        n = min(params.rounds, 2 * n)
-    trees = parse_trees(gbt.toDebugString)
-    return MeanModel(gbt, trees, best, stopped, rmse[:stopped])
-
-
-@dataclass
-class QuantileModel:
-    level: float
-    base: float
-    values: list          # per round: shrunk leaf values in leaf order
-    n_rounds: int
-    val_loss: list = field(default_factory=list)
-    on_mean: bool = False  # the model adds to the mean model's prediction
-    stopped: bool = True  # False when the trees ran out before the patience did
-
-    def score(self, leaves: Column, mean: Column | None = None) -> Column:
-        out = leaf_sum(leaves, self.values[: self.n_rounds], self.base)
-        if self.on_mean:
-            if mean is None:
-                raise ValueError("this quantile model needs the mean model's prediction")
-            out = mean + out
-        return out
-
-
-def _pinball(q: float, e: Column) -> Column:
-    return F.greatest(F.lit(q) * e, F.lit(q - 1.0) * e)
-
-
-def fit_quantiles(rows: DataFrame, structures: list[Tree], params: BoostParams,
-                  start: Column | None = None) -> dict:
-    """Fit one pinball-loss model per level on the ``train`` rows of ``rows`` (with ``_leaves``,
-    ``_y`` and ``split``), stopping each on the ``validation`` rows. With ``start`` (the mean
-    model's prediction) each model boosts the residuals ``_y - start``; otherwise ``_y`` itself."""
-    levels = list(params.levels)
-    origin = start if start is not None else F.lit(0.0)
-    rows = rows.withColumn("_start", origin)
-    train = rows.where(F.col("split") == "train")
-    bases = train.agg(*[F.percentile_approx(F.col("_y") - F.col("_start"), q, params.sketch_accuracy)
-                        .alias(f"b{i}") for i, q in enumerate(levels)]).first()
-    base = [float(bases[f"b{i}"]) for i in range(len(levels))]
-    work = rows.where(F.col("split").isin("train", "validation")).select(
-        "_leaves", "_y", "split", *[(F.col("_start") + F.lit(b)).alias(f"_f{i}")
-                                    for i, b in enumerate(base)]).checkpoint()
-    values = [[] for _ in levels]
-    curves = [[] for _ in levels]
-    active = [True] * len(levels)
-    best = [(math.inf, 0)] * len(levels)
-    rounds = min(params.rounds, len(structures))
-    has_val = bool(rows.where(F.col("split") == "validation").take(1))
-    for k in range(rounds + 1):
-        leaf = F.element_at("_leaves", k + 1) if k < rounds else F.lit(-1)
-        group = F.when(F.col("split") == "train", leaf).otherwise(F.lit(-1))
-        aggs = []
-        for i, q in enumerate(levels):
-            e = F.col("_y") - F.col(f"_f{i}")
-            aggs.append(F.percentile_approx(e, q, params.sketch_accuracy).alias(f"v{i}"))
-            aggs.append(F.avg(_pinball(q, e)).alias(f"l{i}"))
-        stats = {r["_g"]: r for r in work.groupBy(group.alias("_g")).agg(*aggs).collect()}
-        val = stats.get(-1)
-        for i in range(len(levels)):
-            if not active[i]:
-                continue
-            loss = float(val[f"l{i}"]) if val is not None and val[f"l{i}"] is not None else math.inf
-            curves[i].append(loss)      # loss of the model with k rounds
-            if loss < best[i][0]:
-                best[i] = (loss, k)
-            elif not has_val:
-                best[i] = (loss, k)
-            elif k - best[i][1] >= params.patience:
-                active[i] = False
-        if k == rounds or not any(active):
-            break
-        n_leaves = len(structures[k].leaves())
-        updates = {}
-        for i in range(len(levels)):
-            vals = [0.0] * n_leaves
-            for g, r in stats.items():
-                if 0 <= g < n_leaves and r[f"v{i}"] is not None:
-                    vals[g] = params.learning_rate * float(r[f"v{i}"])
-            values[i].append(vals)
-            if active[i]:
-                lookup = F.element_at(F.split(F.lit(",".join(repr(v) for v in vals)), ",")
-                                      .cast("array<double>"), leaf + 1)
-                updates[f"_f{i}"] = F.col(f"_f{i}") + lookup
-        work = work.withColumns(updates)
-        if (k + 1) % params.checkpoint_every == 0:
-            work = work.checkpoint()
-    return {q: QuantileModel(q, base[i], values[i][: best[i][1]], best[i][1], curves[i],
-                             stopped=not active[i], on_mean=start is not None)
-            for i, q in enumerate(levels)}
+def draw_rows(rows: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows of every model, or all if it has fewer, spread evenly by the hash of the row's
+    ``mark``; the same rows are drawn whatever the partitioning."""
+    counts = rows.groupBy("model").agg(F.count("*").alias("_rows"))
+    share = F.pmod(F.xxhash64("mark"), F.lit(1_000_000)) * F.col("_rows")
+    return rows.join(sized(counts), "model").where(share < F.lit(max_rows * 1_000_000)).drop("_rows")
+
+
+def fit_trees(rows: DataFrame, params: BoostParams) -> DataFrame:
+    """Trees of every model in ``rows``: columns model, level (NULL: squared loss), mark, x (features), y and
+    start. Returns a table of trees; a model without rows has none."""
+    def fit(group: pa.Table) -> pa.Table:
+        group = group.sort_by("order")
+        y, start = group["y"].to_numpy(), group["start"].to_numpy()
+        trees = boost(matrix(group["x"]), y, start, group["level"][0].as_py(), params)
+        names = pa.array([group["model"][0].as_py()] * len(trees["tree"]))
+        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float32(), pa.int32(), pa.float64(), pa.float64(), pa.int64()]
+        return pa.table({"model": names, **{k: pa.array(v, t) for (k, v), t in zip(trees.items(), kinds)}})
+
+    drawn = draw_rows(rows, params.max_rows).select("model", F.col("level").cast("double").alias("level"),
+                                                    F.xxhash64("mark").alias("order"), "x", "y", "start")
+    # A model's sample is large and models are few: one partition for each keeps tasks from fitting two in turn.
+    return drawn.groupBy("model").applyInArrow(fit, TREE_SCHEMA)
+
+
+def forests(trees: DataFrame) -> dict[str, Forest]:
+    """Trees by model name. Their number is bounded by models times rounds times leaves."""
+    nodes: dict[str, list] = {}
+    for r in trees.drop("gain", "n").collect():
+        nodes.setdefault(r["model"], []).append(r)
+    return {name: Forest(rows) for name, rows in nodes.items()}
+
+
+def loss_curves(rows: DataFrame, models: dict[str, Forest]) -> dict[str, list[float]]:
+    """Mean loss of every model after 1, 2, ... rounds over all of its ``rows`` (columns as in
+    :func:`fit_trees`): squared error, or pinball loss where a level is given."""
+    def losses(batches):
+        for batch in batches:
+            names = batch.column("model").to_numpy(zero_copy_only=False)
+            x, y, start = matrix(batch.column("x")), batch.column("y").to_numpy(), batch.column("start").to_numpy()
+            level = batch.column("level").to_numpy(zero_copy_only=False).astype(float)
+            for name in np.unique(names):
+                at = np.flatnonzero(names == name)
+                off = (y - start)[at, None] - models[name].values(x[at]).cumsum(1)
+                q = level[at[0]]
+                total = (off ** 2 if np.isnan(q) else np.maximum(q * off, (q - 1) * off)).sum(0)
+                yield pa.RecordBatch.from_pydict({"model": [name], "n": pa.array([len(at)], pa.int64()),
+                                                  "losses": pa.array([total])})
+
+    known = rows.where(F.col("model").isin(list(models))).select("model", F.col("level").cast("double").alias("level"), "x", "y", "start")
+    parts = known.mapInArrow(losses, "model string, n bigint, losses array<double>")
+    sums = parts.select("model", "n", F.posexplode("losses").alias("round", "loss")).groupBy("model", "round").agg(
+        (F.sum("loss") / F.sum("n")).alias("loss"))
+    curves: dict[str, dict] = {}
+    for r in sums.collect():
+        curves.setdefault(r["model"], {})[r["round"]] = r["loss"]
+    return {name: [c[k] for k in range(1, len(c))] for name, c in curves.items()}

@@ -1,131 +1,161 @@
-"""The delay model bundle: feature list, mean model, quantile models, residual spread.
+"""The delay model bundle: feature list, boosted trees per model, residual spread, interval margins.
 
-Scoring adds ``prediction`` and the repaired interval to any DataFrame holding the feature
-columns; it is a pure column expression, so batch and streaming scores are identical and do not
-depend on partitioning. The bundle persists with Spark ML persistence for the mean model and a
-one-row metadata table for the rest, both written through Spark to shared storage.
+Scoring adds ``prediction`` and the repaired interval to any DataFrame holding the feature columns; every row is
+scored on its own, so batch and streaming scores are identical and do not depend on partitioning. The bundle is
+kept as tables on shared storage: the trees, the margins, and one row of settings, which is written last.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaycast.models.boosting import (BoostParams, MeanModel, QuantileModel, feature_vector, fit_mean,
-                                      fit_quantiles)
-from quaycast.models.trees import parse_trees
-from quaycast.session import save_mode
+from quaycast.models.boosting import (BoostParams, feature_vector, fit_trees, forests, loss_curves, matrix,
+                                      patience_stop)
+from quaycast.models.trees import Forest
+from quaycast.session import new_run_path, save_mode
+from quaycast.sources.files import write_table
 
 Z_80 = 1.96
+MEAN = "mean"
 
 
 class NotFittedError(RuntimeError):
     """Raised when an unfitted bundle is used or saved."""
 
 
+@dataclass
+class Rounds:
+    """How many rounds of a model count, and the validation loss that decided it."""
+    best: int
+    trained: int
+    curve: list = field(default_factory=list)
+
+
+def level_name(level: float) -> str:
+    return f"q{round(level * 100):02d}"
+
+
 class DelayModel:
     def __init__(self, features=None, params: BoostParams | None = None, target: str = "delay_minutes"):
         self.features = list(features or [])
         self.params = params or BoostParams()
         self.target = target
-        self.mean: MeanModel | None = None
-        self.quantiles: dict[float, QuantileModel] = {}
+        self.forests: dict[str, Forest] = {}
+        self.rounds: dict[str, Rounds] = {}
+        self.trees: DataFrame | None = None
+        self.margins: DataFrame | None = None
         self.residual_std: float | None = None
         self.n_train: int | None = None
 
     @property
     def fitted(self) -> bool:
-        return self.mean is not None
+        return MEAN in self.forests
 
     def _require(self):
         if not self.fitted:
             raise NotFittedError("the delay model has not been fitted")
 
-    def fit(self, table: DataFrame) -> "DelayModel":
-        """Fit on a feature table with a ``split`` column (train / validation / test)."""
+    def fit(self, table: DataFrame, keys=("unit_id", "ts")) -> "DelayModel":
+        """Fit on a feature table with a ``split`` column (train / validation / test). ``keys`` name its rows.
+
+        The mean model comes first; each quantile level then grows trees of its own on top of the mean forecast, so
+        that the interval follows the level the mean model tracks."""
         self.params.check()
-        rows = table.where(F.col(self.target).isNotNull()).select(
-            feature_vector(self.features).alias("_features"), F.col(self.target).cast("double").alias("_y"),
-            "split").checkpoint()
-        train = rows.where(F.col("split") == "train")
-        val = rows.where(F.col("split") == "validation")
-        trees = 0
-        while True:
-            self.mean = fit_mean(train, val, self.features, self.params, trees)
-            leaves = self.mean.with_leaves(
-                table.where(F.col(self.target).isNotNull()).select(
-                    *self.features, F.col(self.target).cast("double").alias("_y"), "split"), self.features)
-            leaves = leaves.select("_leaves", "_y", "split").checkpoint()
-            if not self.params.levels:
-                break
-            self.quantiles = fit_quantiles(leaves, self.mean.trees, self.params,
-                                           start=self.mean.score(F.col("_leaves")))
-            # A level may still improve where the mean model's trees end; then grow more of them.
-            if len(self.mean.trees) >= self.params.rounds or all(m.stopped for m in self.quantiles.values()):
-                break
-            trees = min(self.params.rounds, 2 * len(self.mean.trees))
-        resid = leaves.where(F.col("split") == "train").select(
-            (F.col("_y") - self.mean.score(F.col("_leaves"))).alias("r")).agg(
-            F.stddev_pop("r").alias("sd"), F.count("*").alias("n")).first()
-        self.residual_std, self.n_train = float(resid["sd"] or 0.0), int(resid["n"])
+        mark = F.struct(*[k for k in keys if k in table.columns] or self.features)
+        known = table.where(F.col(self.target).isNotNull()).withColumns({
+            "y": F.col(self.target).cast("double"), "x": feature_vector(self.features), "mark": mark})
+        self._fit(known.select(F.lit(MEAN).alias("model"), F.lit(None).cast("double").alias("level"), "mark", "x", "y",
+                               F.lit(0.0).alias("start"), "split"))
+        if self.params.levels:
+            levels = F.explode(F.array(*[F.struct(F.lit(level_name(q)).alias("model"), F.lit(float(q)).alias("level"))
+                                         for q in self.params.levels])).alias("l")
+            begun = known.select("mark", "x", "y", self._scores("x")[0].alias("start"), "split")
+            self._fit(begun.select("*", levels).select("l.*", "mark", "x", "y", "start", "split"))
+        left = F.col("y") - self._scores("x")[0]
+        spread = known.where("split = 'train'").agg(F.stddev_pop(left).alias("sd"), F.count("*").alias("n")).first()
+        self.residual_std, self.n_train = float(spread["sd"] or 0.0), int(spread["n"])
         return self
 
+    def _fit(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        path = new_run_path(spark, "trees")
+        write_table(fit_trees(rows.where("split = 'train'").drop("split"), self.params), path)
+        trees = spark.read.parquet(path)
+        self.trees = trees if self.trees is None else self.trees.unionByName(trees)
+        grown = forests(trees)
+        curves = loss_curves(rows.where("split = 'validation'").drop("split"), grown)
+        for name, forest in grown.items():
+            curve = curves.get(name, [])
+            best, trained = patience_stop(curve, self.params.patience) if curve else (self.params.rounds,) * 2
+            self.forests[name] = forest
+            self.rounds[name] = Rounds(best, trained, curve[:trained])
+
     # scoring -------------------------------------------------------------------------------
-    def interval(self, leaves: Column, prediction: Column):
+    def _scores(self, x: str) -> Column:
+        """Array of the mean forecast and the quantiles in the order of their levels."""
+        names = [MEAN, *[level_name(q) for q in sorted(self.params.levels) if level_name(q) in self.forests]]
+        parts = [(self.forests[n], self.rounds[n].best) for n in names]
+
+        def score(xs: pa.Array) -> pa.Array:
+            if not len(xs):
+                return pa.array([], pa.list_(pa.float64()))
+            values = np.stack([forest.values(matrix(xs), best).sum(1) for forest, best in parts], 1)
+            values[:, 1:] += values[:, :1]
+            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), pa.array(values.ravel()))
+
+        return F.arrow_udf(score, "array<double>")(F.col(x))
+
+    def interval(self, prediction: Column, quantiles: dict[float, Column]):
         """Bounds: q10..q90 when both exist, else q50 +- 1.96 sd, else prediction +- 1.96 sd;
         then ``lower = max(0, lower)`` and ``upper = max(lower, upper)``."""
         sd = F.lit(float(self.residual_std or 0.0) * Z_80)
-        if 0.1 in self.quantiles and 0.9 in self.quantiles:
-            lo, hi = self.quantiles[0.1].score(leaves, prediction), self.quantiles[0.9].score(leaves, prediction)
-        elif 0.5 in self.quantiles:
-            mid = self.quantiles[0.5].score(leaves, prediction)
-            lo, hi = mid - sd, mid + sd
+        if 0.1 in quantiles and 0.9 in quantiles:
+            lo, hi = quantiles[0.1], quantiles[0.9]
+        elif 0.5 in quantiles:
+            lo, hi = quantiles[0.5] - sd, quantiles[0.5] + sd
         else:
             lo, hi = prediction - sd, prediction + sd
         lower = F.greatest(F.lit(0.0), lo)
         return lower, F.greatest(lower, hi)
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """``df`` with ``prediction``, ``lower`` and ``upper``; features are read from its columns
-        and absent ones count as 0.0. A pure projection: independent of partitioning."""
+    def score_all(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``prediction``, ``lower``, ``upper`` and a column per quantile level (q10, ...); features are
+        read from its columns and absent ones count as 0.0."""
         self._require()
-        out = self.mean.with_leaves(df, self.features)
-        out = out.withColumn("prediction", self.mean.score(F.col("_leaves")))
-        lower, upper = self.interval(F.col("_leaves"), F.col("prediction"))
-        return out.withColumns({"lower": lower, "upper": upper}).drop("_leaves")
+        out = df.withColumn("_x", feature_vector(self.features, set(df.columns))).withColumn("_s", self._scores("_x"))
+        levels = [q for q in sorted(self.params.levels) if level_name(q) in self.forests]
+        quantiles = {q: F.col("_s")[i + 1] for i, q in enumerate(levels)}
+        lower, upper = self.interval(F.col("_s")[0], quantiles)
+        return out.withColumns({"prediction": F.col("_s")[0], "lower": lower, "upper": upper,
+                                **{level_name(q): c for q, c in quantiles.items()}}).drop("_x", "_s")
 
-    def score_quantiles(self, df: DataFrame) -> DataFrame:
-        self._require()
-        out = self.mean.with_leaves(df, self.features)
-        mean = self.mean.score(F.col("_leaves"))
-        return out.withColumns({f"q{round(q * 100):02d}": m.score(F.col("_leaves"), mean)
-                                for q, m in self.quantiles.items()}).drop("_leaves")
+    def score(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``prediction``, ``lower`` and ``upper``."""
+        return self.score_all(df).drop(*[level_name(q) for q in self.params.levels])
 
     # persistence ---------------------------------------------------------------------------
     def metadata(self) -> dict:
-        return {
-            "features": self.features, "target": self.target, "params": asdict(self.params),
-            "best_round": self.mean.best_round, "rounds_trained": self.mean.rounds_trained,
-            "val_rmse": self.mean.val_rmse, "residual_std": self.residual_std, "n_train": self.n_train,
-            "quantiles": [{"level": q.level, "base": q.base, "values": q.values, "n_rounds": q.n_rounds,
-                           "val_loss": q.val_loss, "on_mean": q.on_mean} for q in self.quantiles.values()],
-        }
+        return {"features": self.features, "target": self.target, "params": asdict(self.params),
+                "rounds": {name: asdict(r) for name, r in self.rounds.items()},
+                "residual_std": self.residual_std, "n_train": self.n_train, "margins": self.margins is not None}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the bundle under ``path``; an unfitted bundle fails. A bundle this run saved
         there before is replaced; any other existing folder is left alone and the save fails."""
         self._require()
-        mode, writer = save_mode(path), self.mean.gbt.write()
-        if mode == "overwrite":
-            writer = writer.overwrite()
-        writer.save(f"{path}/mean_model")
+        mode = save_mode(path)
+        self.trees.coalesce(1).write.mode(mode).parquet(f"{path}/trees")
+        if self.margins is not None:
+            self.margins.coalesce(1).write.mode(mode).parquet(f"{path}/margins")
         meta = json.dumps(self.metadata())
-        spark.createDataFrame([(meta,)], "meta string").write.mode(mode).parquet(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode(mode).parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":
@@ -133,17 +163,15 @@ class DelayModel:
         params = meta["params"]
         params["levels"] = tuple(params["levels"])
         m = cls(meta["features"], BoostParams(**params), meta["target"])
-        gbt = GBTRegressionModel.load(f"{path}/mean_model")
-        m.mean = MeanModel(gbt, parse_trees(gbt.toDebugString), meta["best_round"],
-                           meta["rounds_trained"], meta["val_rmse"])
+        m.trees = spark.read.parquet(f"{path}/trees")
+        m.forests = forests(m.trees)
+        m.rounds = {name: Rounds(**r) for name, r in meta["rounds"].items()}
         m.residual_std, m.n_train = meta["residual_std"], meta["n_train"]
-        m.quantiles = {q["level"]: QuantileModel(q["level"], q["base"], q["values"], q["n_rounds"],
-                                                 q["val_loss"], q.get("on_mean", False))
-                       for q in meta["quantiles"]}
+        if meta["margins"]:
+            m.margins = spark.read.parquet(f"{path}/margins")
         return m
 
 
-
 def best_val_rmse(model: DelayModel) -> float:
-    curve = model.mean.val_rmse
-    return curve[model.mean.best_round - 1] if curve else math.nan
+    mean = model.rounds[MEAN]
+    return math.sqrt(mean.curve[mean.best - 1]) if mean.curve else math.nan

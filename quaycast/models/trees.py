@@ -1,114 +1,135 @@
-"""Trees of a fitted MLlib ensemble: parsed from its description and scored from leaf numbers.
+"""Boosted regression trees over a bounded sample of rows: growing, flat storage and vectorized scoring.
 
-MLlib gives every row its leaf number per tree; a score is the sum of those leaves' values, looked up
-in constant arrays inside the plan, so batch and stream scoring share one expression without a UDF.
+Each model is grown by one task on its own sample, so Spark fits many models side by side; everything that
+covers all rows (validation curves, spreads, scores) runs over the trees as a distributed pass.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_IF = re.compile(r"^\s*If \(feature (\d+) <= ([^)]+)\)")
-_ELSE = re.compile(r"^\s*Else \(feature (\d+) > ([^)]+)\)")
-_PREDICT = re.compile(r"^\s*Predict: (\S+)")
-_TREE = re.compile(r"^\s*Tree (\d+) \(weight ([^)]+)\):")
-
-
-@dataclass
-class Tree:
-    """Flat tree; node 0 is the root. Leaves have ``feature = -1``."""
-    feature: list = field(default_factory=list)
-    threshold: list = field(default_factory=list)
-    left: list = field(default_factory=list)
-    right: list = field(default_factory=list)
-    value: list = field(default_factory=list)
-    weight: float = 1.0
-
-    def leaves(self) -> list[int]:
-        return [i for i, f in enumerate(self.feature) if f < 0]
-
-    def splits(self) -> list[int]:
-        return [i for i, f in enumerate(self.feature) if f >= 0]
-
-
-def _parse_block(lines: list[str]) -> Tree:
-    tree = Tree()
-
-    def node(pos: int) -> tuple[int, int]:
-        idx = len(tree.feature)
-        for lst, v in ((tree.feature, -1), (tree.threshold, 0.0), (tree.left, -1), (tree.right, -1),
-                       (tree.value, 0.0)):
-            lst.append(v)
-        line = lines[pos]
-        m = _PREDICT.match(line)
-        if m:
-            tree.value[idx] = float(m.group(1))
-            return idx, pos + 1
-        m = _IF.match(line)
-        if not m:
-            raise ValueError(f"unsupported tree line: {line.strip()}")
-        tree.feature[idx], tree.threshold[idx] = int(m.group(1)), float(m.group(2))
-        left, pos = node(pos + 1)
-        if not _ELSE.match(lines[pos]):
-            raise ValueError(f"expected Else at: {lines[pos].strip()}")
-        right, pos = node(pos + 1)
-        tree.left[idx], tree.right[idx] = left, right
-        return idx, pos
-
-    node(0)
-    return tree
-
-
-def parse_trees(debug: str) -> list[Tree]:
-    """Trees of an MLlib ``toDebugString`` (one decision tree or a weighted ensemble)."""
-    lines = [ln for ln in debug.splitlines() if ln.strip()]
-    blocks, weights, cur = [], [], None
-    for ln in lines[1:]:
-        m = _TREE.match(ln)
-        if m:
-            cur = []
-            blocks.append(cur)
-            weights.append(float(m.group(2)))
-        else:
-            if cur is None:
-                cur = []
-                blocks.append(cur)
-                weights.append(1.0)
-            cur.append(ln)
-    trees = [_parse_block(b) for b in blocks]
-    for t, w in zip(trees, weights):
-        t.weight = w
-    return trees
-
-
-def _ints(xs) -> Column:
-    return F.split(F.lit(",".join(str(int(x)) for x in xs)), ",").cast("array<int>")
-
-
-def _doubles(xs) -> Column:
-    return F.split(F.lit(",".join(repr(float(x)) for x in xs)), ",").cast("array<double>")
-
-
-def leaf_values(tree: Tree, node_values: list[float] | None = None) -> list[float]:
-    """Leaf values in MLlib's leaf order (left to right), by default prediction times tree weight."""
-    vals = node_values if node_values is not None else [v * tree.weight for v in tree.value]
-    return [vals[i] for i in tree.leaves()]
-
-
-def leaf_sum(leaves: Column, per_tree: list[list[float]], base: float = 0.0) -> Column:
-    """``base + sum_k per_tree[k][leaves[k]]`` for an ``array<int>`` of 0-based leaf indices
-    (one per tree, as MLlib's ``leafCol`` gives them). Only the first ``len(per_tree)`` trees count."""
-    if not per_tree:
-        return F.lit(float(base))
-    flat, offsets = [], []
-    for vals in per_tree:
-        offsets.append(len(flat))
-        flat.extend(vals)
-    fa, oa = _doubles(flat), _ints(offsets)
-    total = F.aggregate(F.sequence(F.lit(1), F.lit(len(per_tree))), F.lit(0.0), lambda acc, k: acc + F.element_at(
-        fa, F.element_at(oa, k) + F.element_at(leaves, k) + 1))
-    return F.lit(float(base)) + total
+import heapq
+
+import numpy as np
+
+#: Columns of a table of trees. Tree 0 is a single leaf holding the start value; round k adds tree k.
+TREE_SCHEMA = ("model string, tree int, node int, feature int, threshold float, left int, value double, "
+               "gain double, n bigint")
+
+
+class Forest:
+    """All trees of one model in flat arrays. A split sends ``x <= threshold`` to ``left`` and the rest to the
+    node after it; a leaf points at itself."""
+
+    def __init__(self, nodes: list):
+        nodes = sorted(nodes, key=lambda r: (r["tree"], r["node"]))
+        count = np.bincount([r["tree"] for r in nodes])
+        self.roots = np.concatenate([[0], np.cumsum(count)[:-1]])
+        first = np.repeat(self.roots, count)
+        self.feature = np.array([max(r["feature"], 0) for r in nodes])
+        self.left = first + np.array([r["left"] for r in nodes])
+        self.threshold = np.array([r["threshold"] for r in nodes], np.float32)
+        self.value = np.array([r["value"] for r in nodes])
+
+    def values(self, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
+        """Value of every tree up to ``rounds`` (row, tree) for features ``x`` (row, feature)."""
+        roots = self.roots if rounds is None else self.roots[:rounds + 1]
+        at, rows = np.tile(roots, (len(x), 1)), np.arange(len(x))[:, None]
+        while True:
+            below = self.left[at] + (x[rows, self.feature[at]] > self.threshold[at])
+            if np.array_equal(below, at):
+                return self.value[at]
+            at = below
+
+
+def _packed(slope: np.ndarray):
+    """Slopes as whole numbers on top of a large unit per row, so that one exact sum holds both the number of
+    rows and the total slope. Returns (packed, unit, scale)."""
+    size = int(len(slope)).bit_length()
+    scale = 2.0 ** max(52 - 2 * size, 8) / max(float(np.abs(slope).max()), 1e-300)
+    unit = 2.0 ** (size + max(52 - 2 * size, 8) + 1)
+    return np.rint(slope * scale) + unit, unit, scale
+
+
+def _histogram(codes, rows, packed, size):
+    return np.bincount(codes[rows].ravel(), np.repeat(packed[rows], codes.shape[1]), size)
+
+
+def _best_split(hist, bins, unit, scale, least):
+    """(gain, feature, bin) of the split that lowers the squared error of the slopes most."""
+    total = hist.reshape(-1, bins).cumsum(1)
+    n = np.rint(total / unit)
+    s = (total - n * unit) / scale
+    all_n, all_s = n[:, -1:], s[:, -1:]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = s ** 2 / n + (all_s - s) ** 2 / (all_n - n) - all_s ** 2 / all_n
+    gain = np.where((n >= least) & (all_n - n >= least), gain, -np.inf)
+    at = int(gain.argmax())
+    return float(gain.flat[at]), at // bins, at % bins
+
+
+def grow_tree(codes, bins, slope, rows, max_leaves, least):
+    """Grow one tree leaf by leaf, best gain first. Returns its nodes as [feature, bin, left, gain, rows]."""
+    packed, unit, scale = _packed(slope)
+
+    def open_leaf(node, hist):
+        gain, feature, cut = _best_split(hist, bins, unit, scale, least)
+        if gain > 1e-9:
+            heapq.heappush(heap, (-gain, node, feature, cut, hist))
+
+    nodes, heap, size = [[-1, 0, 0, 0.0, rows]], [], codes.shape[1] * bins
+    open_leaf(0, _histogram(codes, rows, packed, size))
+    while heap and len(nodes) < 2 * max_leaves - 1:
+        gain, node, feature, cut, hist = heapq.heappop(heap)
+        held = nodes[node][4]
+        lower = codes[held, feature] - feature * bins <= cut
+        parts = [held[lower], held[~lower]]
+        left = len(nodes)
+        nodes[node] = [feature, cut, left, -gain, held]
+        nodes += [[-1, 0, left + i, 0.0, part] for i, part in enumerate(parts)]
+        if len(nodes) < 2 * max_leaves - 1:
+            small = int(len(parts[1]) < len(parts[0]))
+            hists = [None, None]
+            hists[small] = _histogram(codes, parts[small], packed, size)
+            hists[1 - small] = hist - hists[small]
+            open_leaf(left, hists[0])
+            open_leaf(left + 1, hists[1])
+    return nodes
+
+
+def boost(x: np.ndarray, y: np.ndarray, start: np.ndarray, level: float | None, params) -> dict:
+    """Boosted trees for ``y`` on top of ``start``: squared loss, or pinball loss at quantile ``level``.
+
+    Every round fits a tree to the loss's slopes at the current forecast and gives each leaf the value that
+    is best for its own rows: the mean of what is left, or its ``level`` quantile. Returns the columns of
+    TREE_SCHEMA but ``model``.
+    """
+    rng = np.random.default_rng(params.seed)
+    centre = np.mean if level is None else (lambda left: np.quantile(left, level))
+    probs = np.linspace(0, 1, params.max_bins + 1)[1:-1]
+    edges = [np.unique(np.quantile(c, probs, method="lower")) for c in x.T]
+    bins = params.max_bins
+    codes = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)], 1).astype(np.int32)
+    base = float(centre(y - start))
+    forecast = start + base
+    out = [(0, 0, -1, np.inf, 0, base, 0.0, len(y))]
+    features = codes.shape[1]
+    for k in range(1, params.rounds + 1):
+        if (k - 1) % params.resample_every == 0:
+            rows = np.flatnonzero(rng.random(len(y)) < params.row_fraction)
+        used = np.sort(rng.choice(features, max(1, round(params.feature_fraction * features)), replace=False))
+        left_over = y - forecast
+        slope = left_over if level is None else np.where(left_over > 0, level, level - 1.0)
+        nodes = grow_tree(codes[:, used] + bins * np.arange(len(used), dtype=np.int32), bins, slope, rows, params.max_leaves, params.min_rows_per_leaf)
+        feature, cut, left, gain, held = zip(*[(int(used[f]) if f >= 0 else -1, *rest) for f, *rest in nodes])
+        value = [0.0 if f >= 0 or not len(h) else params.learning_rate * float(centre(left_over[h]))
+                 for f, h in zip(feature, held)]
+        at = np.zeros(len(y), np.int64)  # rows outside the round's sample need their leaf as well
+        feature_, cut_, left_ = np.array(feature), np.array(cut), np.array(left)
+        while (go := feature_[at] >= 0).any():
+            moving = np.flatnonzero(go)
+            f = feature_[at[moving]]
+            at[moving] = left_[at[moving]] + (codes[moving, f] > cut_[at[moving]])
+        forecast = forecast + np.array(value)[at]
+        for i, (f, c, to, g, h) in enumerate(zip(feature, cut, left, gain, held)):
+            out.append((k, i, f, edges[f][c] if f >= 0 else np.inf, to, value[i], g, len(h)))
+    names = ["tree", "node", "feature", "threshold", "left", "value", "gain", "n"]
+    return dict(zip(names, map(list, zip(*out))))

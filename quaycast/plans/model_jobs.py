@@ -13,7 +13,6 @@ import inspect
 import json
 from dataclasses import asdict
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from quaycast.models import boosting, bundle as bundle_mod, trees as trees_mod
 from quaycast.models.boosting import BoostParams
 from quaycast.models.bundle import DelayModel, best_val_rmse
 from quaycast.models.importance import feature_importance as importance_table
+from quaycast.models.calibration import terminal_margins
 from quaycast.operators import curate, features as feat, fill, series
 from quaycast.operators.curate import clean_readings
 from quaycast.operators.features import engineer_features, feature_columns
@@ -28,7 +28,7 @@ from quaycast.operators.fill import fill_forward
 from quaycast.operators.metrics import regression_metrics
 from quaycast.operators.series import temporal_split
 from quaycast.reports import evaluation as ev, interpret as ip
-from quaycast.session import named_run, run_name, save_mode, shared_dir, table_digest, work_path
+from quaycast.session import named_run, publish, published, run_name, save_mode, shared_dir, table_digest, work_path
 from quaycast.sources.files import write_table
 from quaycast.sources.tables import MEASURES, read_table
 
@@ -36,8 +36,9 @@ _TRAINED: dict = {}
 
 
 def training_features(clean: DataFrame) -> DataFrame:
-    """Feature table of every unit with ``row_index`` and ``split``."""
-    filled = fill_forward(clean, MEASURES)
+    """Feature table of every unit with ``row_index``, ``split`` and ``delay_observed``, which tells delays that were
+    received from filled ones."""
+    filled = fill_forward(clean.withColumn("delay_observed", F.col("delay_minutes").isNotNull()), MEASURES)
     feats = engineer_features(filled.drop("source", "ingested_at", "note"))
     return temporal_split(feats)
 
@@ -92,6 +93,7 @@ def _train_into(spark: SparkSession, root: str, params: BoostParams, base: str):
     model_path, table_path = f"{base}/model", f"{base}/features"
     table = build_feature_table(spark, root, table_path)
     model = DelayModel(feature_columns(table), params).fit(table)
+    model.margins = terminal_margins(model.score(table.where("split = 'validation' AND delay_observed")))
     model.save(spark, model_path)
     return model, table, model_path, table_path
 
@@ -99,11 +101,10 @@ def _train_into(spark: SparkSession, root: str, params: BoostParams, base: str):
 def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -> Trained:
     """Train (or reuse) the delay model on the tables under ``root``.
 
-    Without a named run, a bundle and feature table are kept in a write-once folder of the shared
-    folder per code signature and state of the readings, and later runs over unchanged readings load
-    them instead of training again;
-    an incomplete folder there is left alone and the run trains into its own folder. A named run
-    (``spark.quaycast.run``) always trains into its own folder."""
+    A model is trained in a folder of the run. Without a named run it is published when it is complete: a note
+    names its folder per code signature and state of the readings, and later runs over unchanged readings load it. A
+    run that stopped half-way leaves no note, so it is never read. A named run (``spark.quaycast.run``) always
+    trains afresh."""
     params = params or BoostParams()
     sig = code_signature(params)
     state = table_digest(spark, [f"{root}/readings.parquet"])
@@ -111,24 +112,15 @@ def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -
     if key in _TRAINED:
         return _TRAINED[key]
     own = work_path(spark, f"delay_model/{sig}-{state}", root)
-    built = None
-    if not named_run(spark):
-        shared = f"{shared_dir(spark)}/quaycast/models/{sig}/{state}"
-        try:
-            model = DelayModel.load(spark, f"{shared}/model")
-            table = spark.read.parquet(f"{shared}/features")
-            built = (model, table, f"{shared}/model", f"{shared}/features")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            try:
-                built = _train_into(spark, root, params, shared)
-            except Exception as e:
-                if "already exists" not in str(e).lower():
-                    raise
-                built = None
-    if built is None:
+    notes = f"{shared_dir(spark)}/quaycast/models/{sig}/{state}"
+    found = None if named_run(spark) else published(spark, notes)
+    if found:
+        built = (DelayModel.load(spark, f"{found}/model"), spark.read.parquet(f"{found}/features"),
+                 f"{found}/model", f"{found}/features")
+    else:
         built = _train_into(spark, root, params, own)
+        if not named_run(spark):
+            publish(spark, notes, own)
     out = Trained(*built, predictions_path=f"{own}/predictions")
     _TRAINED[key] = out
     return out
@@ -138,7 +130,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     """Train end to end, save the bundle and both reports, return the scored kept readings."""
     t = trained(spark, root)
     scored = t.scored()
-    imp = importance_table(spark, t.model_path, t.model.features, t.model.mean.best_round)
+    imp = importance_table(spark, t.model_path, t.model.features, t.model.rounds["mean"].best)
     base = work_path(spark, "training_job", root)
     write_report(ev.evaluation_report(scored, imp), f"{base}/evaluation_report")
     write_report(ev.interpretation_report(scored, imp), f"{base}/interpretation_report")
@@ -151,21 +143,20 @@ def fit_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, root: str) -> DataFrame:
     m = trained(spark, root).model
-    return spark.createDataFrame([(m.mean.best_round, best_val_rmse(m), m.mean.rounds_trained)],
+    return spark.createDataFrame([(m.rounds["mean"].best, best_val_rmse(m), m.rounds["mean"].trained)],
                                  "best_round int, best_val_rmse double, rounds_trained int")
 
 
 def residual_std(spark: SparkSession, root: str) -> DataFrame:
     t = trained(spark, root)
-    train = t.model.score(t.table.where((F.col("split") == "train")
-                                        & F.col("delay_minutes").isNotNull()))
+    train = t.scored().where((F.col("split") == "train") & F.col("delay_minutes").isNotNull())
     return train.agg(F.count("*").alias("n_train"),
                      F.stddev_pop(F.col("delay_minutes") - F.col("prediction")).alias("residual_std"))
 
 
 def fit_quantiles(spark: SparkSession, root: str) -> DataFrame:
     t = trained(spark, root)
-    return t.model.score_quantiles(t.table).select("unit_id", "ts", "q10", "q50", "q90")
+    return t.model.score_all(t.table).select("unit_id", "ts", "q10", "q50", "q90")
 
 
 def score_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +169,7 @@ def evaluate_splits(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     t = trained(spark, root)
-    return importance_table(spark, t.model_path, t.model.features, t.model.mean.best_round)
+    return importance_table(spark, t.model_path, t.model.features, t.model.rounds["mean"].best)
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +339,7 @@ def walk_forward_backtest(spark: SparkSession, root: str, cutoffs: int = 3, hori
         week = table.where((F.col("ts") >= F.lit(cut)) & (F.col("ts") < F.lit(end)))
         m = regression_metrics(model.score(week), [], "delay_minutes", "prediction", "lower", "upper",
                                with_interval=False).first()
-        rows.append((cut, end, int(m["n"]), m["mae"], m["rmse"], m["mape"], model.mean.best_round))
+        rows.append((cut, end, int(m["n"]), m["mae"], m["rmse"], m["mape"], model.rounds["mean"].best))
     return spark.createDataFrame(rows, "cutoff timestamp_ntz, evaluated_until timestamp_ntz, n bigint, "
                                        "mae double, rmse double, mape double, best_round int")
 

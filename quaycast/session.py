@@ -135,3 +135,28 @@ def save_mode(path: str) -> str:
         stream.close()
         _MADE.add(path.rstrip("/"))
     return "errorifexists"
+
+
+def publish(spark: SparkSession, notes: str, folder: str) -> None:
+    """Leave a note in the folder ``notes`` that the output in ``folder`` is complete and may be read by other runs."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{notes}/{uuid.uuid4().hex}")
+    stream = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(path, False)
+    stream.write(bytearray(folder.encode()))
+    stream.close()
+
+
+def published(spark: SparkSession, notes: str) -> str | None:
+    """A folder that a note in ``notes`` calls complete, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(notes)
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not fs.exists(path):
+        return None
+    for note in fs.listStatus(path):
+        stream = fs.open(note.getPath())
+        try:
+            folder = bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+        if folder and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder)):
+            return folder
+    return None
