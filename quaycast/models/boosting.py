@@ -36,7 +36,7 @@ class BoostParams:
     seed: int = 42
     levels: tuple = QUANTILE_LEVELS
     max_bins: int = 64
-    max_rows: int = 40_000        # training rows that one model's trees are grown on, drawn by hash
+    max_rows: int = 20_000        # training rows that one model's trees are grown on, drawn by hash
 
     def check(self) -> None:
         levels = set(self.levels)
@@ -84,7 +84,7 @@ def draw_rows(rows: DataFrame, max_rows: int) -> DataFrame:
 
 def fit_trees(rows: DataFrame, params: BoostParams) -> DataFrame:
     """Trees of every model in ``rows``: columns model, level (NULL: squared loss), mark, x (features), y and
-    start. Returns a table of trees; a model without rows has none."""
+    start, already drawn by :func:`draw_rows`. Returns a table of trees; a model without rows has none."""
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by("order")
         y, start = group["y"].to_numpy(), group["start"].to_numpy()
@@ -93,9 +93,8 @@ def fit_trees(rows: DataFrame, params: BoostParams) -> DataFrame:
         kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float32(), pa.int32(), pa.float64(), pa.float64(), pa.int64()]
         return pa.table({"model": names, **{k: pa.array(v, t) for (k, v), t in zip(trees.items(), kinds)}})
 
-    drawn = draw_rows(rows, params.max_rows).select("model", F.col("level").cast("double").alias("level"),
+    drawn = rows.select("model", F.col("level").cast("double").alias("level"),
                                                     F.xxhash64("mark").alias("order"), "x", "y", "start")
-    # A model's sample is large and models are few: one partition for each keeps tasks from fitting two in turn.
     return drawn.groupBy("model").applyInArrow(fit, TREE_SCHEMA)
 
 
@@ -131,3 +130,16 @@ def loss_curves(rows: DataFrame, models: dict[str, Forest]) -> dict[str, list[fl
     for r in sums.collect():
         curves.setdefault(r["model"], {})[r["round"]] = r["loss"]
     return {name: [c[k] for k in range(1, len(c))] for name, c in curves.items()}
+
+
+def score_by_model(models: dict[str, Forest], rounds: dict[str, int], model: Column, x: Column) -> Column:
+    """Forecast of each row by the model that ``model`` names; NULL where there is none."""
+    def score(names: pa.Array, xs: pa.Array) -> pa.Array:
+        names = names.to_numpy(zero_copy_only=False)
+        out = np.full(len(names), np.nan)
+        for name in {n for n in names if n in models}:
+            at = np.flatnonzero(names == name)
+            out[at] = models[name].values(matrix(xs)[at], rounds[name]).sum(1)
+        return pa.array(out, from_pandas=True)
+
+    return F.arrow_udf(score, "double")(model, x)

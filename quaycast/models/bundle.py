@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaycast.models.boosting import (BoostParams, feature_vector, fit_trees, forests, loss_curves, matrix,
+from quaycast.models.boosting import (BoostParams, draw_rows, feature_vector, fit_trees, forests, loss_curves, matrix,
                                       patience_stop)
 from quaycast.models.trees import Forest
 from quaycast.session import new_run_path, save_mode
@@ -86,7 +86,7 @@ class DelayModel:
     def _fit(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         path = new_run_path(spark, "trees")
-        write_table(fit_trees(rows.where("split = 'train'").drop("split"), self.params), path)
+        write_table(fit_trees(draw_rows(rows.where("split = 'train'").drop("split"), self.params.max_rows), self.params), path)
         trees = spark.read.parquet(path)
         self.trees = trees if self.trees is None else self.trees.unionByName(trees)
         grown = forests(trees)

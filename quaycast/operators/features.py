@@ -100,22 +100,24 @@ def with_position(df: DataFrame, keys=("unit_id",), ts: str = "ts") -> DataFrame
 
 def engineer_features(df: DataFrame, target: str = "delay_minutes", keys=("unit_id",), ts: str = "ts",
                       windows=DEFAULT_WINDOWS, lags=DEFAULT_LAGS, step_minutes: float = 15.0,
-                      trim: bool = True, exclude=()) -> DataFrame:
+                      trim: bool = True, exclude=(), order: str | None = None) -> DataFrame:
     """Calendar and utilization columns, then rolling statistics of every numeric column except
     keys and target, lags of the operating measures and the target, trend slopes, and the
-    warm-up trim of ``max(lags)`` rows. Built in two wide selects over one window spec."""
+    warm-up trim of ``max(lags)`` rows. Built in two wide selects over one window spec. ``order`` names the
+    column that orders a series where its times alone do not."""
+    order = order or ts
     base = df.withColumns({**calendar_columns(ts), **utilization_columns()})
-    skip = {target, *keys, ts, *exclude, "reading_id", "terminal_id", "row_index"}
+    skip = {target, *keys, ts, order, *exclude, "reading_id", "terminal_id", "row_index"}
     numeric = [f.name for f in base.schema.fields
                if f.name not in skip and f.dataType.typeName() in ("double", "integer", "long", "float")]
     lag_cols = [c for c in [*OPERATING, target] if c in base.columns]
-    feats = with_position(base, keys, ts).withColumns({
-        **rolling_columns(numeric, windows, step_minutes=step_minutes, keys=keys, ts=ts),
-        **lag_columns(lag_cols, lags, keys, ts),
-        **trend_columns([c for c in OPERATING if c in base.columns], keys=keys, ts=ts),
+    feats = with_position(base, keys, order).withColumns({
+        **rolling_columns(numeric, windows, step_minutes=step_minutes, keys=keys, ts=order),
+        **lag_columns(lag_cols, lags, keys, order),
+        **trend_columns([c for c in OPERATING if c in base.columns], keys=keys, ts=order),
     })
     feats = feats.drop("_position")
-    return trim_warmup(feats, max(lags), keys, ts) if trim else feats
+    return trim_warmup(feats, max(lags), keys, order) if trim else feats
 
 
 def feature_columns(df: DataFrame, target: str = "delay_minutes", exclude=()) -> list[str]:

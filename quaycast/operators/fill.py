@@ -29,6 +29,11 @@ def fill_forward(df: DataFrame, columns, keys=("unit_id",), ts: str = "ts") -> D
                            for c in columns})
 
 
+def carry_forward(df: DataFrame, columns, keys=("unit_id",), ts: str = "ts") -> DataFrame:
+    """Last earlier non-null value; a leading gap stays, so no value comes from a later row."""
+    return df.withColumns({c: F.last(c, True).over(_carry(keys, ts, True)) for c in columns})
+
+
 def fill_backward(df: DataFrame, columns, keys=("unit_id",), ts: str = "ts") -> DataFrame:
     """Next later non-null value; the trailing gap takes the last earlier value."""
     fwd, bwd = _carry(keys, ts, True), _carry(keys, ts, False)

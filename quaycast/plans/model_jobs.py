@@ -12,6 +12,7 @@ import hashlib
 import inspect
 import json
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,17 @@ from quaycast.models import boosting, bundle as bundle_mod, trees as trees_mod
 from quaycast.models.boosting import BoostParams
 from quaycast.models.bundle import DelayModel, best_val_rmse
 from quaycast.models.importance import feature_importance as importance_table
-from quaycast.models.calibration import terminal_margins
-from quaycast.operators import curate, features as feat, fill, series
+from quaycast.models.backtest import walk_forward_forecasts
+from quaycast.models.calibration import calibrated, terminal_margins
+from quaycast.operators import allocate as alloc, curate, features as feat, fill, refresh, series
+from quaycast.operators.asof import request_features
 from quaycast.operators.curate import clean_readings
-from quaycast.operators.features import engineer_features, feature_columns
-from quaycast.operators.fill import fill_forward
+from quaycast.operators.features import engineer_features, feature_columns, utilization_features
+from quaycast.operators.fill import carry_forward, fill_forward
+from quaycast.operators.joins import join_null_safe
 from quaycast.operators.metrics import regression_metrics
+from quaycast.operators.requests import STATE_FIELDS, valid_requests, validate_requests
+from quaycast.operators.rules import hourly_costs, rule_in_force
 from quaycast.operators.series import temporal_split
 from quaycast.reports import evaluation as ev, interpret as ip
 from quaycast.session import named_run, publish, published, run_name, save_mode, shared_dir, table_digest, work_path
@@ -266,7 +272,6 @@ def score_requests(model: DelayModel, requests: DataFrame) -> DataFrame:
     """Validate requests, align them to the model's features (absent or NULL as 0.0) and score
     the valid ones: prediction, repaired interval, width and risk tier."""
     from quaycast.functions.tiers import risk_level
-    from quaycast.operators.requests import valid_requests
     scored = model.score(valid_requests(requests))
     width = F.col("upper") - F.col("lower")
     return scored.select("request_id", "prediction", "lower", "upper", width.alias("width"),
@@ -275,7 +280,6 @@ def score_requests(model: DelayModel, requests: DataFrame) -> DataFrame:
 
 def score_requests_job(spark: SparkSession, root: str) -> DataFrame:
     """Score requests with the saved bundle (loaded from storage) and write the rejects."""
-    from quaycast.operators.requests import validate_requests
     t = trained(spark, root)
     model = DelayModel.load(spark, t.model_path)
     requests = read_table(spark, root, "decision_requests")
@@ -294,15 +298,13 @@ def stream_score_requests_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_horizon_job(spark: SparkSession, root: str) -> DataFrame:
     """Multi-hour plan per valid request from model forecasts of its horizon states, at zero cost
-    within the rule in force."""
-    from quaycast.operators import allocate as alloc
-    from quaycast.operators.requests import STATE_FIELDS, valid_requests
-    from quaycast.operators.rules import rule_in_force
+    within the rule in force. The first state is the request's own, with every field it sent."""
     from quaycast.plans.decision_jobs import horizon_states
     model = trained(spark, root).model
     valid = valid_requests(read_table(spark, root, "decision_requests"))
-    clean = clean_readings(read_table(spark, root, "readings"))
-    states = horizon_states(valid, clean, STATE_FIELDS)
+    readings = read_table(spark, root, "readings").join(valid.select("unit_id").distinct(), "unit_id", "left_semi")
+    clean = utilization_features(clean_readings(readings))
+    states = horizon_states(valid, clean, [*STATE_FIELDS, "utilization_ratio", "resource_gap"])
     scored = model.score(states).groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "prediction"))).alias("_s"))
     bounded = rule_in_force(valid, read_table(spark, root, "units"), read_table(spark, root, "allocation_rules"))
@@ -318,31 +320,103 @@ def recommend_horizon_job(spark: SparkSession, root: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, root: str, cutoffs: int = 3, horizon_days: int = 7,
                           params: BoostParams | None = None) -> DataFrame:
-    """Retrain the mean model at ``cutoffs`` weekly cut-off dates before the end of the data and
-    evaluate each on the following week. Rows before a cut-off are split chronologically into
-    train and validation (85/15) for round selection. One row per cut-off.
-
-    Each cut-off retrains from scratch with the main model's settings; quantile models are left out, as
-    only the mean forecast is evaluated. The last week ends with the last reading."""
-    params = params or BoostParams(levels=())
-    table = trained(spark, root).table
-    span = table.agg(F.max("ts").alias("end")).first()["end"]
-    rows = []
-    import datetime as _dt
-    last = span + _dt.timedelta(microseconds=1)
-    for i in range(cutoffs, 0, -1):
-        cut = last - _dt.timedelta(days=horizon_days * i)
-        end = cut + _dt.timedelta(days=horizon_days)
-        past = temporal_split(table.where(F.col("ts") < F.lit(cut)).drop("split", "row_index"),
-                              train=0.85, validation=0.15, test=0.0)
-        model = DelayModel(feature_columns(table), params).fit(past)
-        week = table.where((F.col("ts") >= F.lit(cut)) & (F.col("ts") < F.lit(end)))
-        m = regression_metrics(model.score(week), [], "delay_minutes", "prediction", "lower", "upper",
-                               with_interval=False).first()
-        rows.append((cut, end, int(m["n"]), m["mae"], m["rmse"], m["mape"], model.rounds["mean"].best))
-    return spark.createDataFrame(rows, "cutoff timestamp_ntz, evaluated_until timestamp_ntz, n bigint, "
-                                       "mae double, rmse double, mape double, best_round int")
+    """Retrain the mean model at ``cutoffs`` weekly cut-off dates before the end of the data and evaluate each on the
+    following week, with the main model's settings. One row per cut-off; the last week ends with the last reading."""
+    params = params or BoostParams()
+    table = feature_rows(spark, root)
+    last = table.agg(F.max("ts")).first()[0] + timedelta(microseconds=1)
+    cuts = [last - timedelta(days=horizon_days * i) for i in range(cutoffs, 0, -1)]
+    scored, rounds = walk_forward_forecasts(table, cuts, feature_columns(table), params)
+    dates = spark.createDataFrame([(i, c, c + timedelta(days=horizon_days), rounds.get(str(i))) for i, c in enumerate(cuts, 1)],
+                                  "cutoff int, start timestamp_ntz, evaluated_until timestamp_ntz, best_round int")
+    metrics = regression_metrics(scored, ["cutoff"], "delay_minutes", "prediction", with_interval=False)
+    return metrics.join(F.broadcast(dates), "cutoff").select(F.col("start").alias("cutoff"), "evaluated_until", "n", "mae", "rmse",
+                                                             "mape", "best_round")
 
 
 def walk_forward_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     return walk_forward_backtest(spark, root)
+
+
+def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Features of every kept reading from its own and earlier readings alone, written once for this run. A measure that
+    no earlier reading holds stays NULL."""
+    clean = clean_readings(read_table(spark, root, "readings"))
+    known = carry_forward(clean.withColumn("delay_observed", F.col("delay_minutes").isNotNull()), MEASURES)
+    path = work_path(spark, "causal_features", root)
+    write_table(engineer_features(known.drop("source", "ingested_at", "note")), path)
+    return spark.read.parquet(path)
+
+
+def forecast_drift(spark: SparkSession, root: str, params: BoostParams | None = None) -> DataFrame:
+    """Forecast error per terminal and week of a walk-forward backtest, and whether it grows.
+
+    Each week is forecast by a model trained on the readings before it. Errors count readings that came with a delay
+    of their own. ``mae_slope`` is the least-squares slope of a terminal's error over its weeks."""
+    table = feature_rows(spark, root)
+    week = F.date_trunc("week", "ts").cast("timestamp_ntz")
+    weeks = sorted(r[0] for r in table.select(week).distinct().collect())
+    if len(weeks) < 2:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    scored, _ = walk_forward_forecasts(table, weeks[1:], feature_columns(table), params or BoostParams())
+    error = F.col("delay_minutes") - F.col("prediction")
+    weekly = scored.where("delay_observed").groupBy("terminal_id", F.to_date(week).alias("week_start")).agg(
+        F.count("*").alias("n_readings"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    weekly = weekly.withColumn("_week", F.datediff("week_start", F.lit(weeks[0]).cast("date")) / 7)
+    slopes = weekly.groupBy("terminal_id").agg(F.when(F.count("*") > 1, F.regr_slope("mae", "_week")).alias("mae_slope"))
+    return join_null_safe(weekly, slopes, ["terminal_id"]).select(
+        "terminal_id", "week_start", "n_readings", "mae", "rmse", "mae_slope", (F.col("mae_slope") > 0).alias("growing"))
+
+
+DRIFT_SCHEMA = ("terminal_id bigint, week_start date, n_readings bigint, mae double, rmse double, mae_slope double, "
+                "growing boolean")
+
+
+def calibrate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the validation and test readings with the interval that held nine in ten validation delays of the
+    terminal. The margins are those saved with the model."""
+    t = trained(spark, root)
+    margins = spark.read.parquet(f"{t.model_path}/margins")
+    scored = t.scored().where("split != 'train'")
+    return calibrated(scored, margins).select("unit_id", "ts", "terminal_id", "split", "prediction", "margin", "lower", "upper")
+
+
+def request_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Answer each valid request from its unit's history: forecast with band, allocation, and delay and cost over the
+    horizon.
+
+    The saved model scores the request as the next reading of its unit, with all training features; with fewer than
+    eight readings before it there is no forecast. Rejected requests are written with their reasons."""
+    t = trained(spark, root)
+    model = DelayModel.load(spark, t.model_path)
+    requests = read_table(spark, root, "decision_requests")
+    rejects = validate_requests(requests).where(~F.col("valid")).select("request_id", "reasons")
+    write_table(rejects, work_path(spark, "request_decisions", root) + "/rejects")
+    valid = valid_requests(requests)
+    readings = read_table(spark, root, "readings").join(valid.select("unit_id").distinct(), "unit_id", "left_semi")
+    scored = model.score(request_features(valid, clean_readings(readings)))
+    enough = F.col("history_rows") >= 8
+    forecast = scored.select("request_id", "history_rows", *[F.when(enough, F.col(c)).alias(c) for c in ("prediction", "lower", "upper")])
+    bounded = rule_in_force(valid, read_table(spark, root, "units"), read_table(spark, root, "allocation_rules"))
+    priced = alloc.attach_costs(bounded, hourly_costs(read_table(spark, root, "cost_forecasts"))).join(forecast, "request_id")
+    allocation = F.least(F.greatest("a0", "min_allocation"), F.col("max_allocation"))
+    delay = F.when(enough, F.greatest(F.lit(0.0), F.col("prediction") - alloc.SENSITIVITY * F.col("recommended_allocation")))
+    return priced.withColumn("recommended_allocation", allocation).select(
+        "request_id", "horizon_hours", "history_rows", "prediction", "lower", "upper", "recommended_allocation",
+        (F.col("horizon_hours") * delay).alias("total_expected_delay"),
+        (F.col("recommended_allocation") * F.aggregate("costs", F.lit(0.0), lambda a, c: a + c)).alias("total_action_cost"))
+
+
+def refresh_feature_table(spark: SparkSession, root: str, days: int = 7, batches: int = 2) -> DataFrame:
+    """Build the feature table from the readings received until ``days`` before the last one, then bring it up to date
+    with the later ones in ``batches`` steps."""
+    readings = read_table(spark, root, "readings")
+    folder = work_path(spark, "refresh_feature_table", root)
+    last = readings.agg(F.max("ingested_at")).first()[0]
+    done = None
+    for step in range(batches, -1, -1) if last else ():
+        upto = last - timedelta(days=days) * step / batches
+        refresh.apply_batch(spark, readings, folder, done, upto)
+        done = upto
+    return refresh.feature_table(spark, folder).select("unit_id", "ts", "reading_id", "position", "delay_minutes_lag_1",
+                                                       "workload_lag_8", "workload_rolling_mean_6h")

@@ -100,7 +100,7 @@ def new_run_path(spark: SparkSession, name: str) -> str:
 
 def _marker(path: str):
     """File system and place of the note beside ``path`` that names the run it belongs to."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.active()
     folder, name = path.rstrip("/").rsplit("/", 1)
     # A leading dot hides the note from table readers, also inside a partitioned folder.
     note = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.owner")
@@ -137,6 +137,11 @@ def save_mode(path: str) -> str:
     return "errorifexists"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(at)
+
+
 def publish(spark: SparkSession, notes: str, folder: str) -> None:
     """Leave a note in the folder ``notes`` that the output in ``folder`` is complete and may be read by other runs."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{notes}/{uuid.uuid4().hex}")
