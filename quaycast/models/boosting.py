@@ -35,8 +35,8 @@ class BoostParams:
     patience: int = 50
     seed: int = 42
     levels: tuple = QUANTILE_LEVELS
-    max_bins: int = 64
-    max_rows: int = 20_000        # training rows that one model's trees are grown on, drawn by hash
+    max_bins: int = 32
+    max_rows: int = 10_000        # training rows that one model's trees are grown on, drawn by hash
 
     def check(self) -> None:
         levels = set(self.levels)

@@ -69,8 +69,11 @@ class DelayModel:
         that the interval follows the level the mean model tracks."""
         self.params.check()
         mark = F.struct(*[k for k in keys if k in table.columns] or self.features)
-        known = table.where(F.col(self.target).isNotNull()).withColumns({
-            "y": F.col(self.target).cast("double"), "x": feature_vector(self.features), "mark": mark})
+        path = new_run_path(table.sparkSession, "model-inputs")
+        write_table(table.where(F.col(self.target).isNotNull()).select(
+            F.xxhash64(mark).alias("mark"), feature_vector(self.features).alias("x"), F.col(self.target).cast("double").alias("y"),
+            "split"), path)
+        known = table.sparkSession.read.parquet(path)
         self._fit(known.select(F.lit(MEAN).alias("model"), F.lit(None).cast("double").alias("level"), "mark", "x", "y",
                                F.lit(0.0).alias("start"), "split"))
         if self.params.levels:

@@ -70,38 +70,31 @@ def code_signature(params: BoostParams) -> str:
 
 
 #: Columns of the written predictions table, the input of every evaluation and report.
-PREDICTION_COLUMNS = ["unit_id", "terminal_id", "ts", "split", "delay_minutes", "prediction", "lower",
+PREDICTION_COLUMNS = ["unit_id", "terminal_id", "ts", "split", "delay_minutes", "delay_observed", "prediction", "lower",
                       "upper"]
 
 
 class Trained:
-    """A trained bundle with its feature table and storage locations."""
+    """A trained bundle with its feature table and the predictions of every kept reading.
 
-    def __init__(self, model: DelayModel, table: DataFrame, model_path: str, table_path: str,
-                 predictions_path: str):
-        self.model, self.table, self.model_path, self.table_path = model, table, model_path, table_path
-        self.predictions_path = predictions_path
-        self._scored: DataFrame | None = None
+    Readings are scored once, when the model is trained; evaluations and reports read the written predictions."""
 
-    def scored(self) -> DataFrame:
-        """Predictions of every kept reading, scored once per run into a table of this run.
+    def __init__(self, model: DelayModel, table: DataFrame, predictions: DataFrame, model_path: str):
+        self.model, self.table, self.predictions, self.model_path = model, table, predictions, model_path
 
-        Evaluations and reports read the written table, so the trees are walked once per run and
-        a lost executor recomputes from the table, not from the readings."""
-        if self._scored is None:
-            spark = self.table.sparkSession
-            write_table(self.model.score(self.table).select(*PREDICTION_COLUMNS), self.predictions_path)
-            self._scored = spark.read.parquet(self.predictions_path)
-        return self._scored
+    def scored(self) -> DataFrame:
+        return self.predictions
 
 
 def _train_into(spark: SparkSession, root: str, params: BoostParams, base: str):
     model_path, table_path = f"{base}/model", f"{base}/features"
     table = build_feature_table(spark, root, table_path)
     model = DelayModel(feature_columns(table), params).fit(table)
-    model.margins = terminal_margins(model.score(table.where("split = 'validation' AND delay_observed")))
+    write_table(model.score(table).select(*PREDICTION_COLUMNS), f"{base}/predictions")
+    scored = spark.read.parquet(f"{base}/predictions")
+    model.margins = terminal_margins(scored.where("split = 'validation' AND delay_observed"))
     model.save(spark, model_path)
-    return model, table, model_path, table_path
+    return Trained(model, table, scored, model_path)
 
 
 def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -> Trained:
@@ -121,13 +114,12 @@ def trained(spark: SparkSession, root: str, params: BoostParams | None = None) -
     notes = f"{shared_dir(spark)}/quaycast/models/{sig}/{state}"
     found = None if named_run(spark) else published(spark, notes)
     if found:
-        built = (DelayModel.load(spark, f"{found}/model"), spark.read.parquet(f"{found}/features"),
-                 f"{found}/model", f"{found}/features")
+        out = Trained(DelayModel.load(spark, f"{found}/model"), spark.read.parquet(f"{found}/features"),
+                      spark.read.parquet(f"{found}/predictions"), f"{found}/model")
     else:
-        built = _train_into(spark, root, params, own)
+        out = _train_into(spark, root, params, own)
         if not named_run(spark):
             publish(spark, notes, own)
-    out = Trained(*built, predictions_path=f"{own}/predictions")
     _TRAINED[key] = out
     return out
 
