@@ -23,8 +23,9 @@ BUCKETS, BAND, MANTISSA_BITS = 64, 4, 10
 COLLISION = 1 / (3 * 2 ** MANTISSA_BITS)
 #: The estimate may fall short of the similarity asked for by this much; over five standard deviations at 0.85.
 SLACK = 0.25
-#: Group members compared with all others at a time, in groups too large to compare at once.
-HUBS, SMALL_GROUP = 8, 4096
+#: Group members first compared with all others at a time, in groups too large to compare at once; each round takes
+#: four times as many.
+HUBS, SMALL_GROUP = 16, 4096
 
 
 def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
@@ -163,7 +164,7 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
                                           F.count("*").alias("parts")).where("parts > 1")
         labelled = save_table(labelled.join(bands, "band"), "shingle-parts")
         # Members outside the largest part are compared with all other parts, then need no further look.
-        share = F.greatest(F.lit(HUBS), F.floor(F.lit(SMALL_GROUP) / F.col("size")))
+        share = F.greatest(F.lit(HUBS * 4 ** (turn - 1)), F.floor(F.lit(SMALL_GROUP) / F.col("size")))
         chosen = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("size") - F.col("largest")) < share
         hubs = labelled.where((F.col("component") != F.col("main")) & chosen).select("band", F.col("node").alias("hub"), F.col("component").alias("own"))
         if not hubs.take(1):
