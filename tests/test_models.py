@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quaycast.models.bundle import DelayModel, NotFittedError
 from quaycast.plans import forecast_jobs as fc
 from quaycast.plans import model_jobs as mj
+from quaycast.session import publish, published
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,18 @@ def test_stream_scores_equal_batch_scores(spark, root):
     stream = mj.stream_score_requests_job(spark, root).select("request_id", "prediction", "lower", "upper")
     assert batch.count() == stream.count()
     assert batch.exceptAll(stream).count() == 0
+
+
+def test_quantiles_hold_their_share_of_later_delays(spark, root):
+    test = mj.trained(spark, root).table.where("split = 'test' AND delay_observed").select("unit_id", "ts", F.col("delay_minutes").alias("y"))
+    rows = mj.fit_quantiles(spark, root).join(test, ["unit_id", "ts"])
+    shares = rows.agg(*[F.avg((F.col("y") <= F.col(c)).cast("double")) for c in ("q10", "q50", "q90")]).first()
+    assert all(abs(share - level) <= 0.1 for share, level in zip(shares, (0.1, 0.5, 0.9))), shares
+
+
+def test_unfinished_training_is_not_read(spark, tmp_path):
+    notes, folder = str(tmp_path / "notes"), tmp_path / "bundle"
+    assert published(spark, notes) is None
+    folder.mkdir()
+    publish(spark, notes, str(folder))
+    assert published(spark, notes) == str(folder)

@@ -50,7 +50,7 @@ def test_all_rounds_without_validation_rows(spark):
     rows = [(float(i % 7), float(i % 7) * 2 + i % 3, "train") for i in range(200)]
     table = spark.createDataFrame(rows, "x double, delay_minutes double, split string")
     model = DelayModel(["x"], BoostParams(rounds=6, patience=1, levels=(0.5,), min_rows_per_leaf=1)).fit(table)
-    assert model.mean.best_round == 6 and model.quantiles[0.5].n_rounds == 6
+    assert model.rounds["mean"].best == 6 and model.rounds["q50"].best == 6
 
 
 def test_requests_are_split_into_two_tables(spark, small):
