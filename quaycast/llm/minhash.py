@@ -26,6 +26,8 @@ SLACK = 0.25
 #: Group members first compared with all others at a time, in groups too large to compare at once; each round takes
 #: four times as many.
 HUBS, SMALL_GROUP = 16, 4096
+#: Rounds in which what is left apart only meets drawn members.
+DRAWS = 2
 
 
 def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
@@ -163,17 +165,22 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
         bands = parts.groupBy("band").agg(F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("component", F.struct("n", "component")).alias("main"),
                                           F.count("*").alias("parts")).where("parts > 1")
         labelled = save_table(labelled.join(bands, "band"), "shingle-parts")
-        # Members outside the largest part are compared with all other parts, then need no further look.
-        share = F.greatest(F.lit(HUBS * 4 ** (turn - 1)), F.floor(F.lit(SMALL_GROUP) / F.col("size")))
-        chosen = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("size") - F.col("largest")) < share
-        hubs = labelled.where((F.col("component") != F.col("main")) & chosen).select("band", F.col("node").alias("hub"), F.col("component").alias("own"))
-        if not hubs.take(1):
+        rest = labelled.where("component != main").select("band", F.col("node").alias("hub"), F.col("component").alias("own"), "size", "largest")
+        if not rest.take(1):
             break
-        pairs = labelled.join(hubs, "band").where("component != own").select(*_ordered(F.col("node"), F.col("hub"))).distinct()
-        found = _confirmed(_likely(pairs, full, least), full, percent)
-        links = save_table(links.union(found), "shingle-links")
-        members = save_table(labelled.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").select("band", "node"),
-                             "shingle-bands")
+        if turn <= DRAWS:
+            # One drawn member of the largest part links most of the rest at the cost of a row each.
+            drawn = labelled.where("component = main").groupBy("band").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node"))
+            pairs = rest.join(drawn, "band")
+        else:
+            # What is still apart is compared with all other parts, then needs no further look.
+            share = F.greatest(F.lit(HUBS * 4 ** (turn - DRAWS - 1)), F.floor(F.lit(SMALL_GROUP) / F.col("size")))
+            hubs = rest.where(F.pmod(F.xxhash64("hub", F.lit(turn)), F.col("size") - F.col("largest")) < share)
+            pairs = labelled.select("band", "node", "component").join(hubs, "band").where("component != own")
+            members = save_table(labelled.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").select("band", "node"),
+                                 "shingle-bands")
+        pairs = pairs.select(*_ordered(F.col("node"), F.col("hub"))).distinct()
+        links = save_table(links.union(_confirmed(_likely(pairs, full, least), full, percent)), "shingle-links")
     named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(smallest, "component").select("node", "component_id")
