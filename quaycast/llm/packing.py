@@ -17,6 +17,8 @@ from quaycast.llm.tables import save_table, table
 from quaycast.llm.tokens import encoder, slices, vocabulary
 from quaycast.operators.joins import sized
 
+#: Words whose ids a worker keeps; packing needs little other memory.
+CACHED_WORDS = 1_000_000
 PLAN_SCHEMA = "length int, first long, last long, cut int, part int, sequence long, offset int"
 
 
@@ -60,7 +62,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id
     def pieces(batches):
         from pyspark import TaskContext
 
-        words, task = encoder(vocabulary_file, keeps_spaces=False), TaskContext.get().partitionId()
+        words, task = encoder(vocabulary_file, keeps_spaces=False, parts=CACHED_WORDS), TaskContext.get().partitionId()
         end, seen, step = np.array([end_id], "<u4").tobytes(), [0] * (capacity + 1), 4 * capacity
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "task", "rank"]
         for batch in batches:

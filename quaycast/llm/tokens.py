@@ -12,7 +12,7 @@ from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
-#: Parts kept by a worker; the cache starts anew when it is full.
+#: Parts kept by a worker. When half of them are new, those not used since the last such time are dropped.
 CACHE_PARTS = 500_000
 #: Longer parts are encoded but not kept.
 CACHE_CHARS = 64
@@ -30,13 +30,15 @@ class TextEncoder:
     space leaves no ids and upper case counts as lower case.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool):
+    def __init__(self, path: str, keeps_spaces: bool, parts: int = CACHE_PARTS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.lead = " " if keeps_spaces else ""
+        self.parts = parts
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
         if not self.lead:
@@ -53,13 +55,15 @@ class TextEncoder:
         return [data[start:end] for start, end in pairwise(ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        lead, cache = self.lead, self.cache
-        if len(cache) > CACHE_PARTS:
-            cache.clear()
+        if len(self.cache) > self.parts // 2:
+            self.older, self.cache = self.cache, {}
+        lead, cache, older = self.lead, self.cache, self.older
         split = [self._split(text) for text in texts]
         # The first part has no space before it, so it is encoded apart from the kept ones.
         first = self._encode([parts.pop(0) for parts in split]) if lead else [b""] * len(split)
-        unseen = list(set().union(*split).difference(cache))
+        missing = set().union(*split).difference(cache)
+        cache.update((part, older[part]) for part in missing.intersection(older))
+        unseen = list(missing.difference(older))
         ids = self._encode([lead + part for part in unseen]) if unseen else []
         cache.update(zip(unseen, ids))
         out = [head + b"".join(map(cache.__getitem__, parts)) for head, parts in zip(first, split)]
@@ -69,11 +73,11 @@ class TextEncoder:
         return out
 
 
-def encoder(path: str, keeps_spaces: bool) -> TextEncoder:
-    """The worker's encoder for a vocabulary file, loaded once."""
+def encoder(path: str, keeps_spaces: bool, parts: int = CACHE_PARTS) -> TextEncoder:
+    """The worker's encoder for a vocabulary file, loaded once. ``parts`` bounds its cache."""
     key = (path, keeps_spaces)
     if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(path, keeps_spaces)
+        _ENCODERS[key] = TextEncoder(path, keeps_spaces, parts)
     return _ENCODERS[key]
 
 
