@@ -156,9 +156,10 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     likely = _likely(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), full, least)
     closest = likely.groupBy("a").agg(F.max_by("b", "close").alias("b"))
     links = save_table(_confirmed(closest, full, percent), "shingle-links")
-    turn = 0
+    turn, groups, found = 0, None, links
     while True:
-        groups = save_table(connected_components(links), "shingle-groups")
+        if groups is None or found.take(1):
+            groups = save_table(connected_components(links), "shingle-groups")
         turn += 1
         labelled = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
         parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
@@ -180,7 +181,8 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
             members = save_table(labelled.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").select("band", "node"),
                                  "shingle-bands")
         pairs = pairs.select(*_ordered(F.col("node"), F.col("hub"))).distinct()
-        links = save_table(links.union(_confirmed(_likely(pairs, full, least), full, percent)), "shingle-links")
+        found = save_table(_confirmed(_likely(pairs, full, least), full, percent), "shingle-links")
+        links = links.union(found)
     named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(smallest, "component").select("node", "component_id")
