@@ -80,7 +80,7 @@ def test_texts_that_share_an_id_are_told_apart(spark):
     line, own = prose(20), [prose(20) for _ in range(6)]
     rows = [(1, f"{line}\n{own[0]}"), (5, f"{line}\n{own[1]}"), (5, f"{own[2]}\n{own[1]}"), (None, f"{line}\n{own[3]}"), (None, f"{own[4]}\n{own[3]}")]
     got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    kept = "\n".join(r.text for r in got).split("\n")
+    kept = [x for r in got for x in r.text.split("\n") if x]  # a text may lose all its lines
     assert len(got) == 5 and sorted(kept) == sorted([line, *own[:5]])
 
 
