@@ -1,12 +1,21 @@
-"""Connected components of a link table by alternating star contraction, in DataFrame operations."""
+"""Connected components of a link table by alternating star contraction, and the search for links within groups,
+in DataFrame operations."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaycast.llm.tables import save_table
 
+#: Group members first compared with all others at a time, in groups too large to compare at once; each round takes
+#: four times as many.
+HUBS, SMALL_GROUP = 16, 4096
+#: Rounds in which what is left apart only meets drawn members.
+DRAWS = 2
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the smallest node among it and its neighbours."""
@@ -44,3 +53,39 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct())
         state = seen
         links = _small_star(_large_star(links).distinct())
+
+
+def link_groups(members: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (node, component) of all nodes that links within a group connect.
+
+    ``members`` has (band, node), a node being in any number of groups; ``links`` (a, b) holds links known before, and
+    ``compare`` returns the linked ones of some pairs (a, b). Only members of different components are compared, a few
+    of them with all others at a time, so that no link is lost and no group is ever paired with itself as a whole.
+    """
+    turn, groups, found = 0, None, links
+    while True:
+        if groups is None or found.take(1):
+            groups = save_table(connected_components(links), "link-groups")
+        turn += 1
+        labelled = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+        bands = parts.groupBy("band").agg(F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("component", F.struct("n", "component")).alias("main"),
+                                          F.count("*").alias("parts")).where("parts > 1")
+        labelled = save_table(labelled.join(bands, "band"), "link-parts")
+        rest = labelled.where("component != main").select("band", F.col("node").alias("hub"), F.col("component").alias("own"), "size", "largest")
+        if not rest.take(1):
+            return groups
+        if turn <= DRAWS:
+            # One drawn member of the largest part links most of the rest at the cost of a row each.
+            drawn = labelled.where("component = main").groupBy("band").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node"))
+            pairs = rest.join(drawn, "band")
+        else:
+            # What is still apart is compared with all other parts, then needs no further look.
+            share = F.greatest(F.lit(HUBS * 4 ** (turn - DRAWS - 1)), F.floor(F.lit(SMALL_GROUP) / F.col("size")))
+            hubs = rest.where(F.pmod(F.xxhash64("hub", F.lit(turn)), F.col("size") - F.col("largest")) < share)
+            pairs = labelled.select("band", "node", "component").join(hubs, "band").where("component != own")
+            members = save_table(labelled.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").select("band", "node"),
+                                 "link-members")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        found = save_table(compare(pairs), "links-found")
+        links = links.union(found)

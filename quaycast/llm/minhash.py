@@ -11,10 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaycast.llm.components import connected_components
+from quaycast.llm.components import link_groups
 from quaycast.llm.tables import save_table, table
 from quaycast.operators.joins import sized
 
@@ -23,11 +23,6 @@ BUCKETS, BAND, MANTISSA_BITS = 64, 4, 10
 COLLISION = 1 / (3 * 2 ** MANTISSA_BITS)
 #: The estimate may fall short of the similarity asked for by this much; over five standard deviations at 0.85.
 SLACK = 0.25
-#: Group members first compared with all others at a time, in groups too large to compare at once; each round takes
-#: four times as many.
-HUBS, SMALL_GROUP = 16, 4096
-#: Rounds in which what is left apart only meets drawn members.
-DRAWS = 2
 
 
 def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
@@ -123,10 +118,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
-def _ordered(a: Column, b: Column):
-    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-
-
 def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) -> DataFrame:
     """Group documents that share at least ``percent`` percent of their distinct word shingles, directly or through
     others.
@@ -156,33 +147,7 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     likely = _likely(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), full, least)
     closest = likely.groupBy("a").agg(F.max_by("b", "close").alias("b"))
     links = save_table(_confirmed(closest, full, percent), "shingle-links")
-    turn, groups, found = 0, None, links
-    while True:
-        if groups is None or found.take(1):
-            groups = save_table(connected_components(links), "shingle-groups")
-        turn += 1
-        labelled = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-        bands = parts.groupBy("band").agg(F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("component", F.struct("n", "component")).alias("main"),
-                                          F.count("*").alias("parts")).where("parts > 1")
-        labelled = save_table(labelled.join(bands, "band"), "shingle-parts")
-        rest = labelled.where("component != main").select("band", F.col("node").alias("hub"), F.col("component").alias("own"), "size", "largest")
-        if not rest.take(1):
-            break
-        if turn <= DRAWS:
-            # One drawn member of the largest part links most of the rest at the cost of a row each.
-            drawn = labelled.where("component = main").groupBy("band").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node"))
-            pairs = rest.join(drawn, "band")
-        else:
-            # What is still apart is compared with all other parts, then needs no further look.
-            share = F.greatest(F.lit(HUBS * 4 ** (turn - DRAWS - 1)), F.floor(F.lit(SMALL_GROUP) / F.col("size")))
-            hubs = rest.where(F.pmod(F.xxhash64("hub", F.lit(turn)), F.col("size") - F.col("largest")) < share)
-            pairs = labelled.select("band", "node", "component").join(hubs, "band").where("component != own")
-            members = save_table(labelled.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").select("band", "node"),
-                                 "shingle-bands")
-        pairs = pairs.select(*_ordered(F.col("node"), F.col("hub"))).distinct()
-        found = save_table(_confirmed(_likely(pairs, full, least), full, percent), "shingle-links")
-        links = links.union(found)
+    groups = link_groups(members, links, lambda pairs: _confirmed(_likely(pairs, full, least), full, percent))
     named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(smallest, "component").select("node", "component_id")
