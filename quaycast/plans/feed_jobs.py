@@ -3,11 +3,13 @@ enrichment with unit and terminal attributes, daily terminal summaries and file
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaycast.operators import upsert
+from quaycast.operators import day_summaries, upsert
 from quaycast.operators.curate import clean_readings, curate_readings, quarantine_readings
 from quaycast.operators.joins import join_null_safe, sized
 from quaycast.operators.quantiles import exact_quantiles
@@ -272,3 +274,15 @@ EXPORT_SERIES_PARQUET_SQL = ("WITH " + CLEAN_READINGS_SQL + "\nSELECT unit_id, t
 EXPORT_SERIES_CSV_SQL = ("WITH " + CLEAN_READINGS_SQL + "\nSELECT unit_id, ts, workload, resource_allocation, "
                          "congestion, planned_schedule, delay_minutes FROM clean")
 EXPORT_SERIES_JSON_SQL = EXPORT_SERIES_CSV_SQL
+
+
+def trailing_delay_quartiles_job(spark: SparkSession, root: str, span: int = 28, late_days: int = 7) -> DataFrame:
+    """Delay quartiles per terminal over the ``span`` days up to each day, from stored daily summaries. They are built
+    from the readings received until ``late_days`` before the last one, then renewed where later ones changed a day."""
+    readings = read_table(spark, root, "readings")
+    folder = work_path(spark, "trailing_delay_quartiles", root)
+    last = readings.agg(F.max("ingested_at")).first()[0] or datetime(1970, 1, 1)
+    before = last - timedelta(days=late_days)
+    day_summaries.renew_days(readings, folder, None, before)
+    day_summaries.renew_days(readings, folder, before, last)
+    return day_summaries.trailing_quartiles(day_summaries.stored_days(spark, folder), span)
