@@ -110,6 +110,29 @@ def test_frame_rows_and_suffix():
         series.frame_rows(0.1, 60)
 
 
+def test_rolling_pass_equals_window_frames(spark):
+    rng = np.random.default_rng(5)
+    rows = [(u, i, None if rng.random() < 0.2 else float(rng.normal(50, 10)), int(rng.integers(0, 24)))
+            for u, n in ((1, 1), (2, 40), (3, 130), (4, 3)) for i in range(n)]
+    df = spark.createDataFrame(rows, "unit_id long, ts long, load double, hour int").repartition(3)
+    want = df.withColumns(features.rolling_columns(["load", "hour"]))
+    placed = features.with_position(df).sortWithinPartitions("unit_id", "ts")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)  # frames reach over several batches
+    try:
+        got = sorted(features.with_rolling(placed, ["load", "hour"]).drop("_position").collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == sorted(want.collect())
+
+
+def test_feature_table_never_moves_or_sorts_wide_rows(spark, small):
+    clean = features.engineer_features(spark.read.parquet(f"{small}/readings.parquet").drop("source", "ingested_at", "note"))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("MapInArrow")]
+    assert "Exchange" not in above and "Sort" not in above and "_rolling_" not in plan[plan.index("\n", plan.index("MapInArrow")):]
+
+
 def test_rolling_lag_and_trend_match_brute_force(spark):
     rng = np.random.default_rng(3)
     n = 30
