@@ -98,6 +98,12 @@ def test_temporal_split_rejects_bad_fractions(df):
         series.temporal_split(df, train=0.7, validation=0.2, test=0.2)
 
 
+def test_split_before_the_warmup_is_dropped_equals_split_after(df):
+    after = series.temporal_split(series.trim_warmup(df, rows=1))
+    before = series.temporal_split(df, warmup=1).where("row_index >= 0")
+    assert sorted(map(str, before.collect())) == sorted(map(str, after.collect()))
+
+
 def test_trim_warmup_drops_first_rows_per_series(df):
     out = series.trim_warmup(df, rows=2).collect()
     assert sorted((r["unit_id"], r["ts"]) for r in out) == [(1, ts(2)), (1, ts(3)), (1, ts(4))]
