@@ -5,10 +5,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quaycast.models.backtest import _training_ends
+from quaycast.models.boosting import BoostParams
 from quaycast.models.bundle import DelayModel, NotFittedError
+from quaycast.models.trees import Forest, boost
 from quaycast.plans import forecast_jobs as fc
 from quaycast.plans import model_jobs as mj
 from quaycast.session import publish, published
@@ -96,3 +100,28 @@ def test_unfinished_training_is_not_read(spark, tmp_path):
     folder.mkdir()
     publish(spark, notes, str(folder))
     assert published(spark, notes) == str(folder)
+
+
+def test_leaf_masks_reach_the_leaf_that_a_walk_reaches():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 5)).astype(np.float32)
+    for leaves in (8, 150):  # more leaves than one mask has bits
+        grown = boost(x, x[:, 0] * 3 + np.sin(4 * x[:, 1]), np.zeros(len(x)), None,
+                      BoostParams(rounds=3, max_leaves=leaves, min_rows_per_leaf=5))
+        nodes = [dict(zip(grown, row)) for row in zip(*grown.values())]
+        at = {(n["tree"], n["node"]): n for n in nodes}
+        got = Forest(nodes).values(x[:200])
+        for row, values in zip(x[:200], got):
+            for tree, value in enumerate(values):
+                node = at[tree, 0]
+                while node["feature"] >= 0:
+                    node = at[tree, node["left"] + int(row[node["feature"]] > np.float32(node["threshold"]))]
+                assert value == node["value"]
+
+
+def test_backtest_needs_one_row_per_series_and_cutoff_to_tell_training_rows(spark):
+    # Series 1 has ten rows before the first cut-off and ten between the two, series 2 a single one between them.
+    rows = [(1, t, t // 10) for t in range(20)] + [(2, 15, 1)]
+    ends = _training_ends(spark.createDataFrame(rows, "unit_id long, ts long, cutoff int"), 2, ["unit_id"], "ts")
+    got = sorted((r["unit_id"], r["model"], r["learnt"], r["end"]) for r in ends.collect())
+    assert got == [(1, 1, 8, 8), (1, 2, 17, 17), (2, 2, 1, None)]
