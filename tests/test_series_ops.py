@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from quaycast.operators import curate, features, fill, outliers, quantiles, series
+from quaycast.plans.forecast_jobs import errors_by_quartile
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -204,3 +205,10 @@ def test_curation_keeps_latest_correction_and_one_copy(spark):
     assert curated == {ts(0), ts(1)}
     bad = {r["reading_id"]: r["reasons"] for r in curate.quarantine_readings(raw).collect()}
     assert bad == {3: ["nan_measure"], 4: ["congestion_range"]}
+
+
+def test_quartile_errors_never_gather_a_group_in_one_task(spark):
+    df = spark.range(400).selectExpr("1L AS terminal_id", "id * 1.0D AS y", "0.0D AS p", "id * 1.0D AS load")
+    out = errors_by_quartile(df, ["terminal_id"], ["load"])
+    assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["bin"], r["n_samples"]) for r in out.collect()) == [("Q1", 100), ("Q2", 100), ("Q3", 100), ("Q4", 100)]
