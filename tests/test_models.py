@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quaycast.models import bundle
 from quaycast.models.backtest import _training_ends
 from quaycast.models.boosting import BoostParams
 from quaycast.models.bundle import DelayModel, NotFittedError
@@ -16,6 +17,7 @@ from quaycast.models.trees import Forest, boost
 from quaycast.plans import forecast_jobs as fc
 from quaycast.plans import model_jobs as mj
 from quaycast.session import publish, published
+from quaycast.sources.files import write_table
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +127,19 @@ def test_backtest_needs_one_row_per_series_and_cutoff_to_tell_training_rows(spar
     ends = _training_ends(spark.createDataFrame(rows, "unit_id long, ts long, cutoff int"), 2, ["unit_id"], "ts")
     got = sorted((r["unit_id"], r["model"], r["learnt"], r["end"]) for r in ends.collect())
     assert got == [(1, 1, 8, 8), (1, 2, 17, 17), (2, 2, 1, None)]
+
+
+def test_training_keeps_vectors_of_drawn_and_validation_rows_alone(spark, monkeypatch):
+    written = {}
+
+    def write(df, path, *args, **kwargs):
+        write_table(df, path, *args, **kwargs)
+        written[path.rsplit("/", 1)[1].rsplit("-", 1)[0]] = spark.read.parquet(path)
+
+    monkeypatch.setattr(bundle, "write_table", write)
+    split = "CASE WHEN id < 4000 THEN 'train' WHEN id < 4300 THEN 'validation' ELSE 'test' END AS split"
+    table = spark.range(5000).selectExpr("id AS unit_id", "id AS ts", "double(id % 7) AS workload", "double(id % 7) AS delay_minutes", split)
+    model = DelayModel(["workload"], BoostParams(rounds=3, max_rows=500)).fit(table)
+    counts = {r["split"]: r["count"] for r in written["model-inputs"].groupBy("split").count().collect()}
+    assert set(counts) == {"train", "validation"} and counts["validation"] == 300 and 400 < counts["train"] < 600
+    assert model.n_train == 4000
