@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaycast.models import bundle
 from quaycast.models.backtest import _training_ends
-from quaycast.models.boosting import BoostParams
+from quaycast.models.boosting import BoostParams, fit_trees
 from quaycast.models.bundle import DelayModel, NotFittedError
 from quaycast.models.trees import Forest, boost
 from quaycast.plans import forecast_jobs as fc
@@ -143,3 +143,10 @@ def test_training_keeps_vectors_of_drawn_and_validation_rows_alone(spark, monkey
     counts = {r["split"]: r["count"] for r in written["model-inputs"].groupBy("split").count().collect()}
     assert set(counts) == {"train", "validation"} and counts["validation"] == 300 and 400 < counts["train"] < 600
     assert model.n_train == 4000
+
+
+def test_models_are_grown_in_tasks_of_their_own(spark):
+    rows = spark.range(400).selectExpr("concat('m', id % 4) AS model", "double(null) AS level", "id AS mark", "array(float(id)) AS x", "double(id) AS y",
+                                       "0D AS start")
+    places = fit_trees(rows, BoostParams(rounds=1)).select("model", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len({r["task"] for r in places}) == 4
