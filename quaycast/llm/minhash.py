@@ -4,6 +4,9 @@ A sketch has a fixed number of buckets. Every shingle falls into one, and a buck
 stored as the count of its leading zeros and a few bits after them: 16 bits instead of 64. Two documents agree in a
 bucket about as often as their sets overlap. Documents that agree in a whole band of buckets meet, their sketches
 estimate the similarity, and what remains is confirmed on the full shingle sets.
+
+Each band's documents are first compared with the most typical one of them. Those that this leaves apart can only be linked
+with others that share one of a few shingles, so large groups of near copies are never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -11,10 +14,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaycast.llm.components import link_groups
+from quaycast.llm.components import connected_components
 from quaycast.llm.tables import save_table, table
 from quaycast.operators.joins import sized
 
@@ -23,6 +26,8 @@ BUCKETS, BAND, MANTISSA_BITS = 64, 4, 10
 COLLISION = 1 / (3 * 2 ** MANTISSA_BITS)
 #: The estimate may fall short of the similarity asked for by this much; over five standard deviations at 0.85.
 SLACK = 0.25
+#: Members besides the hub that stand for what most of its group has in common.
+TYPICAL = 4
 
 
 def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
@@ -74,40 +79,48 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, ``node`` (digest of the shingle set, NULL without words), ``bands``,
-    ``registers`` and the ``shingles``."""
+    """Per row of ``docs``: doc_id, ``mark`` (hash of the text), n_shingles, ``node`` (digest of the shingle set, NULL without
+    words) and ``bands``, which hold the registers of the sketch."""
     def run(batches):
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, mark, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 hashes = shingle_set(text.as_py(), shingle)
-                if not len(hashes):
-                    rows.append((doc_id, 0, None, None, None, None))
-                    continue
-                registers = sketch(hashes)
-                rows.append((doc_id, len(hashes), np.int64(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).view(np.int64)),
-                             registers.view("<i8"), registers.tobytes(), hashes.view(np.int64)))
+                if len(hashes):
+                    rows.append((doc_id, mark, len(hashes), np.int64(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).view(np.int64)),
+                                 sketch(hashes).view("<i8")))
+                else:
+                    rows.append((doc_id, mark, 0, None, None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    names = ["doc_id", "n_shingles", "node", "bands", "registers", "shingles"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, node long, bands array<long>, registers binary, shingles array<long>")
+    names = ["doc_id", "mark", "n_shingles", "node", "bands"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("binary")).alias("mark"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, "doc_id long, mark long, n_shingles long, node long, bands array<long>")
+
+
+def _full_sets(docs: DataFrame, marks: DataFrame, shingle: int) -> DataFrame:
+    """(node, shingles) of the texts that ``marks`` (node, mark) names, each once."""
+    def run(batches):
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), shingle).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    texts = docs.select(F.col("text").cast("binary").alias("text")).withColumn("mark", F.xxhash64("text"))
+    return texts.join(sized(marks), "mark").dropDuplicates(["node"]).select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
 def _likely(pairs: DataFrame, registers: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) whose sketches estimate a similarity of ``least`` or more, with the estimate."""
+    """Pairs (a, b) whose sketches estimate a similarity of ``least`` or more."""
     def run(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, BUCKETS) for c in ("ra", "rb"))
-            close = similarity(a, b)
-            keep = pa.array(close >= least)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep),
-                                              pa.array(close).filter(keep)], ["a", "b", "close"])
+            a, b = (batch.column(c).flatten().to_numpy().view("<u2").reshape(-1, BUCKETS) for c in ("ra", "rb"))
+            keep = pa.array(similarity(a, b) >= least)
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
-    sides = [registers.select(F.col("node").alias(s), F.col("registers").alias(f"r{s}")) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "ra", "rb").mapInArrow(run, "a long, b long, close double")
+    sides = [registers.select(F.col("node").alias(s), F.col("bands").alias(f"r{s}")) for s in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "ra", "rb").mapInArrow(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,6 +131,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
+def _hubs(members: DataFrame) -> DataFrame:
+    """(band, hub): the member of each band that meets most others in all of its bands."""
+    return members.groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+
+
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _apart_from_hub(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``compared`` (node, hub) with each node's component and whether it is ``apart`` from the hub's."""
+    main = groups.select(F.col("node").alias("hub"), F.col("component").alias("main"))
+    return _labelled(compared, groups).join(main, "hub", "left").withColumn("apart", F.col("component") != F.coalesce("main", "hub")).drop("main")
+
+
+def _left_apart(compared: DataFrame, typical: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked, among the nodes ``compared`` (node, hub) with the same hub.
+
+    Sets are put in one order per hub, shingles that its ``typical`` (hub, member) nodes lack first. Linked sets share one of
+    the first shingles of both, and from the first one they share, enough of both must be left. Near copies have little in
+    common besides what is typical, so few pairs pass."""
+    named = _apart_from_hub(compared, groups)
+    mixed = named.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("hub")
+    cores = typical.join(mixed, "hub").join(sets.withColumnRenamed("node", "member"), "member").groupBy("hub").agg(
+        F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("core"))  # of at most TYPICAL + 1 sets
+    full = named.join(sets, "node").join(cores, "hub")
+    first = f"slice(concat(array_except(shingles, core), array_intersect(shingles, core)), 1, int(size(shingles) * {100 - percent} div 100) + 1)"
+    rows = save_table(full.select("node", "component", "apart", F.size("shingles").alias("size"), "hub",
+                                  F.posexplode(F.expr(first)).alias("at", "shingle")), "first-shingles")
+    a, b = (rows.select("hub", "shingle", "apart", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "size", "at")]) for s in "ab")
+    enough = f"{100 + percent} * least(size_a - at_a, size_b - at_b) >= {percent} * (size_a + size_b)"
+    pairs = a.where("apart").drop("apart").join(b.drop("apart"), ["hub", "shingle"]).where(f"component_a != component_b and {enough}")
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
 def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) -> DataFrame:
     """Group documents that share at least ``percent`` percent of their distinct word shingles, directly or through
     others.
@@ -126,29 +174,41 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     doc_id of the group, for every row, repeated ones too. Texts without words, null ones too, are linked with nothing.
     A null doc_id gets a group id only through others.
 
-    Equal sets are one node. Of each band's group, every member is first compared with one of them; whatever that leaves
-    apart is compared with every member of the group's other parts, a few members at a time, so that no link is
-    lost and no group is ever paired with itself as a whole.
+    Equal sets are one node. Every member of a band is compared with the band's most typical one, then what that leaves apart
+    with the next typical ones and that of the rest. Pairs that are still apart are compared if their first shingles allow a link, so
+    that none is lost.
     """
     marked = save_table(sketches(docs, shingle), "shingle-sketches")
-    nodes = marked.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), F.any_value("bands").alias("bands"))
-    nodes = save_table(nodes, "shingle-sets")
+    nodes = save_table(marked.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("least"), F.min("mark").alias("mark"), F.any_value("bands").alias("bands")), "shingle-sets")
     members = nodes.select("node", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("band"), "node")
-    shared = members.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
-    members = save_table(members.join(shared, "band", "left_semi"), "shingle-bands")
-    met = members.select("node").distinct()
-    # One row of each set that met another; equal sets have equal registers and shingles.
-    full = save_table(marked.select("node", "registers", "shingles").join(sized(met), "node", "left_semi").dropDuplicates(["node"]),
-                      "shingle-candidates")
-    least = percent / 100 - SLACK
-
-    hub = F.min_by("node", F.xxhash64("band", "node"))
-    pairs = members.join(members.groupBy("band").agg(hub.alias("hub")), "band").where("node != hub").select("node", "hub").distinct()
-    likely = _likely(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), full, least)
-    closest = likely.groupBy("a").agg(F.max_by("b", "close").alias("b"))
-    links = save_table(_confirmed(closest, full, percent), "shingle-links")
-    groups = link_groups(members, links, lambda pairs: _confirmed(_likely(pairs, full, least), full, percent))
-    named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = save_table(members.join(shared, "band"), "shingle-bands")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    members = members.select("band", "node").join(weights, "node")
+    sets = save_table(_full_sets(docs, nodes.join(weights, "node", "left_semi").select("node", "mark"), shingle), "shingle-candidates")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return save_table(_confirmed(_likely(pairs, nodes, percent / 100 - SLACK), sets, percent), "shingle-links")
+
+    compared = save_table(members.join(_hubs(members), "band").where("node != hub").select("node", "hub", "weight").distinct(), "shingle-hubs")
+    ranked = compared.withColumn("rank", F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("weight"), "node")))
+    typical = save_table(ranked.where(F.col("rank") <= TYPICAL).select("hub", F.col("node").alias("member")).union(
+        compared.select("hub", F.col("hub").alias("member")).distinct()), "typical-sets")
+    compared = compared.select("node", "hub")
+    links = linked(compared.toDF("a", "b"))
+    groups = connected_components(links)
+
+    others = _apart_from_hub(compared, groups).where("apart").join(typical, "hub").where("node != member and hub != member").select("node", "member")
+    named = _labelled(members, groups)
+    rest = named.join(named.groupBy("band").agg(F.max_by("component", F.struct("weight", "node")).alias("main")), "band").where("component != main")
+    second = rest.join(_hubs(rest), "band").where("node != hub").select("node", "hub")
+    links = links.union(linked(others.union(second).distinct().toDF("a", "b")))
+    groups = connected_components(links)
+    links = links.union(linked(_left_apart(compared, typical, groups, sets, percent)))
+    groups = connected_components(links)
+
+    named = _labelled(nodes.select("node", "least"), groups)
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(smallest, "component").select("node", "component_id")
     return marked.select("doc_id", "n_shingles", "node").join(ids, "node", "left").select(

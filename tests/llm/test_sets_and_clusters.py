@@ -11,6 +11,7 @@ import pytest
 
 from quaycast.llm.clusters import CentroidTree, cluster_vectors
 from quaycast.llm.dialogue import cheapest_edits, repair_conversations
+from quaycast.llm import minhash
 from quaycast.llm.minhash import near_duplicate_sets, similarity, sketch
 
 
@@ -47,6 +48,27 @@ def test_near_duplicate_sets_against_all_pairs(spark):
     assert found == {i: (want[i], sizes[i]) for i in range(len(texts))}
 
 
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared, likely = random.Random(8), [], minhash._likely
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "_likely", counted)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(400):  # many copies are too far from most others, though all are close to the first text
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 9)):
+            words[at] = f"new{i}x{at}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_sets(rows).collect()}
+    assert found == dict(enumerate(classes(texts)[0]))
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_near_duplicate_sets_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicate_sets(spark.createDataFrame([], schema)).count() == 0
